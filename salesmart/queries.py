@@ -12,6 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import normalize_nulls
+from salesmart.plans import store
+from salesmart.plans.catchup import catch_up
+from salesmart.plans.daily import bootstrap, daily_run
+from salesmart.plans.export import export_monthly, month_counts, read_export
+from salesmart.plans.extract import extracted_lines, load_new_files, run_counts
+from salesmart.plans.transform import rebuild_star_schema
+from salesmart.plans.validate import validate_pending
+from salesmart.session import scratch_path
+from salesmart.sources import landing
 from salesmart.operators import analytics, approx, audit, marts, reports, warehouse
 from salesmart.operators.validation import TYPED_COLUMNS, classify, keep_first, parse_fields, rejected_lines, typed_lines
 from salesmart.schemas import SALES_COLUMNS, STAGING_KEY
@@ -24,6 +33,29 @@ REJECT_COLUMNS = ("row_seq", "source_file", *SALES_COLUMNS, "reject_reason")
 # Building blocks --------------------------------------------------------------
 
 
+def _warehouse(spark: SparkSession, label: str) -> store.Warehouse:
+    """A new, empty warehouse below the shared scratch root."""
+    return store.Warehouse(spark, scratch_path(spark, label))
+
+
+def _seeded(spark: SparkSession, data_dir: str, label: str) -> store.Warehouse:
+    """A warehouse whose raw table and audit log are the dataset's, with all
+    raw lines validated: the state a daily run starts from."""
+    wh = _warehouse(spark, label)
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir), log=tables.ingestion_log(spark, data_dir))
+    validate_pending(wh)
+    return wh
+
+
+def _built(spark: SparkSession, data_dir: str, label: str) -> store.Warehouse:
+    """A warehouse with staging, star schema and marts built from the raw lines."""
+    wh = _warehouse(spark, label)
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
+    validate_pending(wh)
+    rebuild_star_schema(wh)
+    return wh
+
+
 def _classified(spark: SparkSession, data_dir: str) -> DataFrame:
     return classify(tables.landed_lines(spark, data_dir))
 
@@ -73,8 +105,12 @@ def classify_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every failing raw line with its text and reason."""
-    return _rejected(spark, data_dir).select(*REJECT_COLUMNS)
+    """Every failing raw line with its text and reason, as stored in the reject
+    table by the validation job."""
+    wh = _warehouse(spark, "rejects")
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
+    validate_pending(wh)
+    return wh.read(store.REJECTED).select(*REJECT_COLUMNS)
 
 
 def typed_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +119,15 @@ def typed_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staging rows: per staging key, the first passing line."""
-    return _staged(spark, data_dir).select(*STAGING_COLUMNS)
+    """Staging rows: per staging key, the first passing line.
+
+    Runs the validation job over a fresh warehouse holding the raw lines and
+    returns the stored staging table; the job also writes the rejects and the
+    list of validated files."""
+    wh = _warehouse(spark, "validate")
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
+    validate_pending(wh)
+    return wh.read(store.STAGING).select(*STAGING_COLUMNS)
 
 
 def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,3 +328,124 @@ def approx_monthly_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rfm_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quantiles of recency, frequency and monetary value."""
     return approx.approx_rfm_quantiles(_rfm(spark, data_dir))
+
+
+# Landing folder ---------------------------------------------------------------
+
+
+def landing_file_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, retry or skip for every landing CSV."""
+    return landing.landing_file_plan(tables.landing_files(spark, data_dir), tables.ingestion_log(spark, data_dir))
+
+
+def header_contract_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Header and record checks of every landing CSV."""
+    return landing.header_contract_check(tables.landing_files(spark, data_dir))
+
+
+def csv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text rows of every landing CSV that does not fail."""
+    return landing.csv_text_scan(tables.landing_files(spark, data_dir))
+
+
+def harmonize_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text rows of every landing CSV under canonical column names."""
+    return landing.harmonize_headers(tables.landing_files(spark, data_dir))
+
+
+def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines loaded by one load of the landing folder into the raw table."""
+    wh = _warehouse(spark, "extract")
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir), log=tables.ingestion_log(spark, data_dir))
+    return extracted_lines(load_new_files(wh, tables.landing_files(spark, data_dir)))
+
+
+def ingestion_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The audit log after one load of the landing folder."""
+    wh = _warehouse(spark, "audit-log")
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir), log=tables.ingestion_log(spark, data_dir))
+    load_new_files(wh, tables.landing_files(spark, data_dir))
+    return wh.read(store.LOG).select("source_file", "status", "row_count", "error_message", "extraction_date")
+
+
+def insert_if_absent_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after loading and validating the landing folder's new files."""
+    wh = _seeded(spark, data_dir, "insert")
+    load_new_files(wh, tables.landing_files(spark, data_dir))
+    validate_pending(wh)
+    return wh.read(store.STAGING).select(*[c for c in STAGING_COLUMNS if c != "row_seq"])
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of one load-and-validate run over the landing folder."""
+    wh = _seeded(spark, data_dir, "run-summary")
+    load = load_new_files(wh, tables.landing_files(spark, data_dir))
+    files = run_counts(load)
+    validation = validate_pending(wh)
+    if validation is None:
+        zero = F.lit(0).cast("bigint")
+        return files.select("*", zero.alias("rows_valid"), zero.alias("rows_rejected"), zero.alias("rows_staged"))
+    counts = wh.materialize(validation.counts(wh), "counts")
+    return files.select(
+        "*",
+        counts.agg(F.first("rows_valid")).scalar().alias("rows_valid"),
+        counts.agg(F.first("rows_rejected")).scalar().alias("rows_rejected"),
+        counts.agg(F.first("rows_staged")).scalar().alias("rows_staged"),
+    )
+
+
+def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One daily run from the landing folder to the marts; the monthly mart."""
+    wh = _seeded(spark, data_dir, "etl")
+    daily_run(wh, tables.landing_files(spark, data_dir))
+    return wh.read(store.SALES_MONTHLY)
+
+
+def transform_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild the star schema and marts from staging; the stored fact."""
+    return _built(spark, data_dir, "transform").read(store.FACT_SALES)
+
+
+def key_constraint_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key and required-column checks of the stored warehouse tables."""
+    wh = _built(spark, data_dir, "key-audit")
+    stored = {
+        "staging": wh.read(store.STAGING),
+        "dim_customer": wh.read(store.DIM_CUSTOMER),
+        "dim_product": wh.read(store.DIM_PRODUCT),
+        "dim_date": wh.read(store.DIM_DATE),
+        "dim_geography": wh.read(store.DIM_GEOGRAPHY),
+        "fact_sales": wh.read(store.FACT_SALES),
+        "customer_rfm": wh.read(store.CUSTOMER_RFM),
+        "sales_monthly": wh.read(store.SALES_MONTHLY),
+    }
+    return audit.key_constraint_audit(stored)
+
+
+def foreign_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows without a matching dimension row, per foreign key."""
+    wh = _built(spark, data_dir, "fk-audit")
+    return audit.foreign_key_audit(
+        wh.read(store.FACT_SALES),
+        wh.read(store.DIM_CUSTOMER),
+        wh.read(store.DIM_PRODUCT),
+        wh.read(store.DIM_DATE),
+        wh.read(store.DIM_GEOGRAPHY),
+    )
+
+
+def incremental_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging after validating the raw lines one file per run, in arrival order."""
+    wh = _warehouse(spark, "catchup")
+    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
+    catch_up(wh)
+    return wh.read(store.STAGING).select(*STAGING_COLUMNS)
+
+
+def monthly_landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the raw lines as one headed CSV per invoice month; rows per month
+    as read back from the files (NULL month: lines not exported)."""
+    lines = tables.landed_lines(spark, data_dir)
+    folder = scratch_path(spark, "export")
+    export_monthly(lines, folder)
+    return month_counts(lines, read_export(spark, folder))
