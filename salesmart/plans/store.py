@@ -37,10 +37,14 @@ DIM_GEOGRAPHY = "dw/dim_geography"
 FACT_SALES = "dw/fact_sales"
 CUSTOMER_RFM = "mart/customer_rfm"
 SALES_MONTHLY = "mart/sales_monthly"
+STREAM_REJECTED = "stream/rejected_records"
 
 RAW_STORED = T.StructType([*RAW_SCHEMA.fields, T.StructField("line_no", T.LongType())])
 STAGING_STORED = T.StructType([*STAGING_SCHEMA.fields, T.StructField("invoice_month", T.StringType())])
 STAGED_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+# Rejects of streamed lines are keyed by micro-batch, so a replayed batch
+# replaces exactly its own rows.
+STREAM_REJECTED_STORED = T.StructType([*REJECTED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
 
 SCHEMAS = {
     RAW: RAW_STORED,
@@ -48,8 +52,14 @@ SCHEMAS = {
     STAGED_FILES: STAGED_FILES_SCHEMA,
     STAGING: STAGING_STORED,
     REJECTED: REJECTED_SCHEMA,
+    STREAM_REJECTED: STREAM_REJECTED_STORED,
+}
+PARTITIONS = {
+    RAW: ("source_file",),
+    REJECTED: ("source_file",),
+    STAGING: ("invoice_month",),
+    STREAM_REJECTED: ("batch_id",),
 }
-PARTITIONS = {RAW: ("source_file",), REJECTED: ("source_file",), STAGING: ("invoice_month",)}
 
 
 class Warehouse:
