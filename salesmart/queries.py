@@ -449,3 +449,13 @@ def monthly_landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_path(spark, "export")
     export_monthly(lines, folder)
     return month_counts(lines, read_export(spark, folder))
+
+
+# Models -----------------------------------------------------------------------
+
+
+def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of not buying again."""
+    from salesmart.operators import churn
+
+    return churn.churn_propensity(_staged(spark, data_dir))
