@@ -9,8 +9,10 @@ format:
 * ``staging`` is append-only (stored rows are never replaced) and partitioned by
   invoice month, so the insert-if-absent anti join reads only the months a
   batch touches (dynamic partition pruning).
-* ``ingestion_log`` and ``staged_files`` are small append-only logs, written
-  last so that a crash leaves work to be redone rather than lost.
+* ``ingestion_log``, ``loaded_files`` and ``staged_files`` are small
+  append-only logs with one row per file, written after the rows they
+  describe, so a crash leaves work to be redone rather than lost, and the set
+  of pending files is found without scanning the raw table.
 * The star schema and marts are replaced whole on every rebuild.
 """
 
@@ -28,6 +30,7 @@ from salesmart.schemas import INGESTION_LOG_SCHEMA, RAW_SCHEMA, REJECTED_SCHEMA,
 RAW = "raw/sales_raw"
 LOG = "meta/ingestion_log"
 STAGED_FILES = "meta/staged_files"
+LOADED_FILES = "meta/loaded_files"
 STAGING = "staging/sales_valid"
 REJECTED = "staging/rejected_records"
 DIM_CUSTOMER = "dw/dim_customer"
@@ -50,6 +53,7 @@ SCHEMAS = {
     RAW: RAW_STORED,
     LOG: INGESTION_LOG_SCHEMA,
     STAGED_FILES: STAGED_FILES_SCHEMA,
+    LOADED_FILES: STAGED_FILES_SCHEMA,
     STAGING: STAGING_STORED,
     REJECTED: REJECTED_SCHEMA,
     STREAM_REJECTED: STREAM_REJECTED_STORED,

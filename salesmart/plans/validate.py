@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_key
 from salesmart.operators.validation import classify, insert_if_absent, rejected_lines, typed_lines
-from salesmart.plans.store import RAW, REJECTED, STAGED_FILES, STAGING, Warehouse
+from salesmart.plans.store import LOADED_FILES, RAW, REJECTED, STAGED_FILES, STAGING, Warehouse
 from salesmart.schemas import STAGING_KEY
 
 # The anti join also matches on the invoice month (a function of the key), so
@@ -42,7 +42,7 @@ class ValidateResult:
 
 def pending_files(wh: Warehouse, only: Sequence[str] | None = None) -> DataFrame:
     """Files in the raw table with no ``staged_files`` row."""
-    files = wh.read(RAW).select("source_file").distinct()
+    files = wh.read(LOADED_FILES).distinct()
     if only is not None:
         files = files.where(F.col("source_file").isin(list(only)))
     return files.join(wh.read(STAGED_FILES), "source_file", "left_anti")
