@@ -182,3 +182,61 @@ def reject_trend_monthly(classified: DataFrame) -> DataFrame:
         .where(F.col("reject_reason").isNotNull())
         .select("file_month", "reject_reason", "rows", (F.col("rows") / F.col("_total")).cast("double").alias("share"))
     )
+
+
+def file_load_delay(raw: DataFrame) -> DataFrame:
+    """Per landed file: lines, number of loads (more than one after a crash
+    reload), first and last load time, and whole days from the end of the
+    file's month to its first load (NULL when the name carries no month)."""
+    per_file = raw.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_distinct("loaded_at").alias("loads"),
+        F.min("loaded_at").alias("first_loaded_at"),
+        F.max("loaded_at").alias("last_loaded_at"),
+    )
+    month_start = F.concat(file_month(F.col("source_file")), F.lit("-01")).try_cast("date")
+    return per_file.select(
+        "source_file",
+        file_month(F.col("source_file")).alias("file_month"),
+        "lines",
+        "loads",
+        "first_loaded_at",
+        "last_loaded_at",
+        F.date_diff(F.to_date("first_loaded_at"), F.last_day(month_start)).alias("delay_days"),
+    )
+
+
+def purchase_cadence(summary: DataFrame) -> DataFrame:
+    """Per segment: customers, average orders and the average number of days
+    between consecutive orders of repeat customers, taken as the span from
+    first to last purchase over (orders - 1). Works from the one-row-per-
+    customer summary, so a customer with millions of orders costs one row."""
+    from salesmart.functions.labels import segment
+
+    span_days = F.timestamp_diff("SECOND", F.col("first_ts"), F.col("last_ts")) / 86400.0
+    gap = F.when(F.col("orders") > 1, span_days / (F.col("orders") - 1))
+    return summary.groupBy(segment(F.col("orders")).alias("segment")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.avg("orders").alias("avg_orders"),
+        F.avg(gap).alias("avg_days_between_orders"),
+    )
+
+
+def product_cancellations(rejected: DataFrame, staged: DataFrame) -> DataFrame:
+    """Per stock code: cancelled lines in the quarantine, staged lines, and the
+    cancelled share of both."""
+    cancelled = (
+        rejected.where((F.col("reject_reason") == "cancelled_order") & F.col("stock_code").isNotNull())
+        .groupBy("stock_code")
+        .agg(F.count(F.lit(1)).alias("cancelled_lines"))
+    )
+    sold = staged.groupBy("stock_code").agg(F.count(F.lit(1)).alias("staged_lines"))
+    both = cancelled.join(sold, "stock_code", "full")
+    c = F.coalesce(F.col("cancelled_lines"), F.lit(0).cast("bigint"))
+    s = F.coalesce(F.col("staged_lines"), F.lit(0).cast("bigint"))
+    return both.select(
+        "stock_code",
+        c.alias("cancelled_lines"),
+        s.alias("staged_lines"),
+        (c / (c + s)).cast("double").alias("cancel_rate"),
+    )

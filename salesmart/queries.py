@@ -316,6 +316,23 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.late_arrivals(_staged(spark, data_dir))
 
 
+def file_load_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landed file: loads, reloads and days from month end to first load."""
+    return analytics.file_load_delay(tables.landed_lines(spark, data_dir))
+
+
+def purchase_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per segment: customers, average orders and days between orders."""
+    return analytics.purchase_cadence(_summary(spark, data_dir))
+
+
+def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product: cancelled lines against staged lines."""
+    classified = _classified(spark, data_dir)
+    staged = keep_first(typed_lines(classified), STAGING_KEY)
+    return analytics.product_cancellations(rejected_lines(classified), staged)
+
+
 # Approximate figures ----------------------------------------------------------
 
 
