@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,24 @@ def mark_staged(wh: Warehouse, files: DataFrame) -> None:
     wh.append(files, STAGED_FILES)
 
 
+def validate_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> ValidateResult:
+    """Validate ``lines`` (raw lines of exactly ``files``): replace the files'
+    rejects, append new staging keys, then mark the files as staged.
+
+    The classified lines feed both writes, so they are persisted (memory and
+    disk) for the duration; a lost executor recomputes its part from the raw
+    files.
+    """
+    classified = classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_rejects(wh, classified)
+        write_staging(wh, classified)
+        mark_staged(wh, files)
+    finally:
+        classified.unpersist()
+    return ValidateResult(files, classify(lines))
+
+
 def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> ValidateResult | None:
     """Validate every pending file (or the pending ones among ``only``).
     Returns None when nothing is pending."""
@@ -78,8 +97,4 @@ def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> Valida
         return None
     # A semi join on the raw table's partition column: only pending files are read.
     lines = wh.read(RAW).join(files, "source_file", "left_semi")
-    classified = classify(lines)
-    write_rejects(wh, classified)
-    write_staging(wh, classified)
-    mark_staged(wh, files)
-    return ValidateResult(files, classified)
+    return validate_lines(wh, lines, files)

@@ -18,7 +18,7 @@ from salesmart.plans.daily import bootstrap, daily_run
 from salesmart.plans.export import export_monthly, month_counts, read_export
 from salesmart.plans.extract import extracted_lines, load_new_files, run_counts
 from salesmart.plans.transform import rebuild_star_schema
-from salesmart.plans.validate import validate_pending
+from salesmart.plans.validate import validate_lines, validate_pending
 from salesmart.session import scratch_path, shared_root
 from salesmart.sources import landing
 from salesmart.operators import analytics, approx, audit, marts, reports, warehouse
@@ -47,11 +47,19 @@ def _seeded(spark: SparkSession, data_dir: str, label: str) -> store.Warehouse:
     return wh
 
 
+def _validated(spark: SparkSession, data_dir: str, label: str) -> store.Warehouse:
+    """A warehouse whose staging, rejects and staged-file list come from
+    validating the dataset's raw lines where they are stored."""
+    wh = _warehouse(spark, label)
+    lines = tables.landed_lines(spark, data_dir)
+    files = wh.materialize(lines.select("source_file").distinct(), "files")
+    validate_lines(wh, lines, files)
+    return wh
+
+
 def _built(spark: SparkSession, data_dir: str, label: str) -> store.Warehouse:
     """A warehouse with staging, star schema and marts built from the raw lines."""
-    wh = _warehouse(spark, label)
-    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
-    validate_pending(wh)
+    wh = _validated(spark, data_dir, label)
     rebuild_star_schema(wh)
     return wh
 
@@ -111,9 +119,7 @@ def classify_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failing raw line with its text and reason, as stored in the reject
     table by the validation job."""
-    wh = _warehouse(spark, "rejects")
-    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
-    validate_pending(wh)
+    wh = _validated(spark, data_dir, "rejects")
     return wh.read(store.REJECTED).select(*REJECT_COLUMNS)
 
 
@@ -125,12 +131,10 @@ def typed_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rows: per staging key, the first passing line.
 
-    Runs the validation job over a fresh warehouse holding the raw lines and
-    returns the stored staging table; the job also writes the rejects and the
-    list of validated files."""
-    wh = _warehouse(spark, "validate")
-    bootstrap(wh, raw=tables.landed_lines(spark, data_dir))
-    validate_pending(wh)
+    Runs the validation job over the dataset's raw lines into a fresh
+    warehouse and returns the stored staging table; the job also writes the
+    rejects and the list of validated files."""
+    wh = _validated(spark, data_dir, "validate")
     return wh.read(store.STAGING).select(*STAGING_COLUMNS)
 
 
