@@ -108,9 +108,18 @@ class Warehouse:
             ]
         )
 
+    def _clustered(self, df: DataFrame, table: str) -> DataFrame:
+        """Rows grouped by the table's partition columns before a partitioned
+        write, so each partition folder gets few files. The rebalance hint
+        lets adaptive execution split a partition too big for one task and
+        merge small ones."""
+        parts: Sequence[str] = PARTITIONS.get(table, ())
+        conformed = self._conform(df, table)
+        return conformed.hint("rebalance", *parts) if parts else conformed
+
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to a table."""
-        writer = self._conform(df, table).write.mode("append")
+        writer = self._clustered(df, table).write.mode("append")
         parts: Sequence[str] = PARTITIONS.get(table, ())
         if parts:
             writer = writer.partitionBy(*parts)
@@ -119,7 +128,7 @@ class Warehouse:
     def overwrite_partitions(self, df: DataFrame, table: str) -> None:
         """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
         (
-            self._conform(df, table)
+            self._clustered(df, table)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS[table])

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,18 +74,15 @@ def validate_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> Validat
     """Validate ``lines`` (raw lines of exactly ``files``): replace the files'
     rejects, append new staging keys, then mark the files as staged.
 
-    The classified lines feed both writes, so they are persisted (memory and
-    disk) for the duration; a lost executor recomputes its part from the raw
-    files.
+    Each write classifies the lines again rather than caching them: the parse
+    is a column-pruned scan plus cheap expressions, while caching every raw
+    and parsed column costs more than it saves.
     """
-    classified = classify(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_rejects(wh, classified)
-        write_staging(wh, classified)
-        mark_staged(wh, files)
-    finally:
-        classified.unpersist()
-    return ValidateResult(files, classify(lines))
+    classified = classify(lines)
+    write_rejects(wh, classified)
+    write_staging(wh, classified)
+    mark_staged(wh, files)
+    return ValidateResult(files, classified)
 
 
 def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> ValidateResult | None:
