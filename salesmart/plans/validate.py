@@ -20,6 +20,10 @@ from salesmart.operators.validation import classify, insert_if_absent, rejected_
 from salesmart.plans.store import LOADED_FILES, RAW, REJECTED, STAGED_FILES, STAGING, Warehouse
 from salesmart.schemas import STAGING_KEY
 
+# Up to this many pending files are read by naming their raw partitions; more
+# are selected with a semi join over the whole raw table.
+FILE_LIST_LIMIT = 10000
+
 # The anti join also matches on the invoice month (a function of the key), so
 # Spark prunes the stored staging partitions to the months a batch touches.
 PRUNED_KEY = ("invoice_month", *STAGING_KEY)
@@ -59,10 +63,22 @@ def write_rejects(wh: Warehouse, classified: DataFrame) -> None:
     wh.overwrite_partitions(rejected_lines(classified), REJECTED)
 
 
+def stored_keys(wh: Warehouse, batch: DataFrame) -> DataFrame:
+    """Stored staging rows in the invoice months the batch touches.
+
+    The months are collected first -- at most one row per calendar month --
+    and become a partition filter, so the anti join reads only those stored
+    partitions. (Dynamic partition pruning does not apply to anti joins.)
+    """
+    months = [r[0] for r in batch.select("invoice_month").distinct().collect()]
+    return wh.read(STAGING).where(F.col("invoice_month").isin(months))
+
+
 def write_staging(wh: Warehouse, classified: DataFrame) -> None:
     """Append staging rows for keys not stored yet; stored rows win, and among
     new lines of one key the first by row_seq."""
-    fresh = insert_if_absent(stage_rows(classified), wh.read(STAGING), PRUNED_KEY)
+    batch = stage_rows(classified)
+    fresh = insert_if_absent(batch, stored_keys(wh, batch), PRUNED_KEY)
     wh.append(fresh, STAGING)
 
 
@@ -89,8 +105,14 @@ def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> Valida
     """Validate every pending file (or the pending ones among ``only``).
     Returns None when nothing is pending."""
     files = wh.materialize(pending_files(wh, only), "pending")
-    if files.isEmpty():
-        return None
-    # A semi join on the raw table's partition column: only pending files are read.
-    lines = wh.read(RAW).join(files, "source_file", "left_semi")
-    return validate_lines(wh, lines, files)
+    return validate_lines(wh, pending_lines(wh, files), files) if not files.isEmpty() else None
+
+
+def pending_lines(wh: Warehouse, files: DataFrame) -> DataFrame:
+    """Raw lines of ``files``. A bounded list of names becomes a partition
+    filter, so only those files' raw partitions are listed and read."""
+    raw = wh.read(RAW)
+    if files.count() <= FILE_LIST_LIMIT:
+        names = [r[0] for r in files.collect()]
+        return raw.where(F.col("source_file").isin(names))
+    return raw.join(files, "source_file", "left_semi")
