@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
+import os
 
 import duckdb
 
@@ -14,6 +15,8 @@ DATASET_TABLES = ("landed_lines", "landing_files", "ingestion_log")
 def duckdb_rows(data_dir: str, sql: str, tables=DATASET_TABLES):
     con = duckdb.connect()
     for t in tables:
+        if not os.path.exists(f"{data_dir}/{t}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
