@@ -45,6 +45,15 @@ STREAM_REJECTED = "stream/rejected_records"
 RAW_STORED = T.StructType([*RAW_SCHEMA.fields, T.StructField("line_no", T.LongType())])
 STAGING_STORED = T.StructType([*STAGING_SCHEMA.fields, T.StructField("invoice_month", T.StringType())])
 STAGED_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+# One row per load of a file: its arrival-number range and line count.
+LOADED_FILES_SCHEMA = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("first_row_seq", T.LongType()),
+        T.StructField("last_row_seq", T.LongType()),
+        T.StructField("lines", T.LongType()),
+    ]
+)
 # Rejects of streamed lines are keyed by micro-batch, so a replayed batch
 # replaces exactly its own rows.
 STREAM_REJECTED_STORED = T.StructType([*REJECTED_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
@@ -53,7 +62,7 @@ SCHEMAS = {
     RAW: RAW_STORED,
     LOG: INGESTION_LOG_SCHEMA,
     STAGED_FILES: STAGED_FILES_SCHEMA,
-    LOADED_FILES: STAGED_FILES_SCHEMA,
+    LOADED_FILES: LOADED_FILES_SCHEMA,
     STAGING: STAGING_STORED,
     REJECTED: REJECTED_SCHEMA,
     STREAM_REJECTED: STREAM_REJECTED_STORED,
@@ -66,6 +75,21 @@ PARTITIONS = {
 }
 
 
+# Up to this many files are selected by naming their partitions (pruned at
+# planning); more are selected with a semi join.
+FILE_LIST_LIMIT = 10000
+
+
+def rows_of_files(df: DataFrame, files: DataFrame, limit: int = FILE_LIST_LIMIT) -> DataFrame:
+    """Rows of ``df`` whose source_file is in ``files``. A bounded list of
+    names becomes a filter on the partition column, so only those partitions
+    are listed and read; a longer list falls back to a semi join."""
+    names = files.select("source_file").distinct()
+    if names.count() <= limit:
+        return df.where(F.col("source_file").isin([r[0] for r in names.collect()]))
+    return df.join(names, "source_file", "left_semi")
+
+
 class Warehouse:
     """Tables of one warehouse, addressed by ``layer/name``."""
 

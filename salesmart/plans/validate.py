@@ -17,13 +17,9 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_key
 from salesmart.operators.validation import classify, insert_if_absent, rejected_lines, typed_lines
-from salesmart.plans.store import LOADED_FILES, RAW, REJECTED, STAGED_FILES, STAGING, Warehouse
+from salesmart.plans.store import LOADED_FILES, RAW, REJECTED, STAGED_FILES, STAGING, Warehouse, rows_of_files
 from salesmart.schemas import STAGING_KEY
 
-# Up to this many pending files are read by naming their raw partitions; more
-# are selected with a semi join over the whole raw table.
-FILE_LIST_LIMIT = 10000
-
 # The anti join also matches on the invoice month (a function of the key), so
 # Spark prunes the stored staging partitions to the months a batch touches.
 PRUNED_KEY = ("invoice_month", *STAGING_KEY)
@@ -46,7 +42,7 @@ class ValidateResult:
 
 def pending_files(wh: Warehouse, only: Sequence[str] | None = None) -> DataFrame:
     """Files in the raw table with no ``staged_files`` row."""
-    files = wh.read(LOADED_FILES).distinct()
+    files = wh.read(LOADED_FILES).select("source_file").distinct()
     if only is not None:
         files = files.where(F.col("source_file").isin(list(only)))
     return files.join(wh.read(STAGED_FILES), "source_file", "left_anti")
@@ -109,10 +105,5 @@ def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> Valida
 
 
 def pending_lines(wh: Warehouse, files: DataFrame) -> DataFrame:
-    """Raw lines of ``files``. A bounded list of names becomes a partition
-    filter, so only those files' raw partitions are listed and read."""
-    raw = wh.read(RAW)
-    if files.count() <= FILE_LIST_LIMIT:
-        names = [r[0] for r in files.collect()]
-        return raw.where(F.col("source_file").isin(names))
-    return raw.join(files, "source_file", "left_semi")
+    """Raw lines of ``files``, reading only their raw partitions."""
+    return rows_of_files(wh.read(RAW), files)
