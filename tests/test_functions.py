@@ -53,3 +53,23 @@ def test_calendar(spark):
     df = spark.createDataFrame([(dt.datetime(2021, 1, 1, 23), dt.datetime(2021, 1, 2, 1))], "a timestamp_ntz, b timestamp_ntz")
     row = df.select(elapsed_days(F.col("a"), F.col("b")), month_name(F.to_date("a")), weekday_name(F.to_date("a"))).first()
     assert tuple(row) == (0, "January", "Friday")
+
+
+def test_calendar_ignores_session_time_zone(spark):
+    from salesmart.functions.calendar import date_key, month_key
+
+    df = spark.createDataFrame(
+        [(dt.datetime(2021, 1, 31, 23, 59),), (dt.datetime(2021, 3, 1, 0, 0),), (dt.datetime(2018, 11, 4, 0, 30),)],
+        "t timestamp_ntz",
+    )
+    exprs = [month_key(F.col("t")), date_key(F.col("t")), weekday_name(F.to_date("t"))]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ("UTC", "America/Sao_Paulo", "Pacific/Kiritimati"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            results.append([tuple(r) for r in df.select(*exprs).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert results[0] == results[1] == results[2]
+    assert results[0][0][0] == "2021-01" and results[0][1][0] == "2021-03"
