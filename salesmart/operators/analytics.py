@@ -34,15 +34,12 @@ def cohort_retention(staged: DataFrame) -> DataFrame:
     shuffle, so a wholesale account with millions of lines contributes one row
     per month; the cohort of each customer is a window over those rows.
     """
-    months = staged.select("customer_id", month_index(F.col("invoice_date")).alias("mi")).distinct()
-    with_cohort = months.withColumn("cohort_mi", F.min("mi").over(Window.partitionBy("customer_id")))
+    with_cohort = _customer_months(staged)
     counts = with_cohort.groupBy("cohort_mi", (F.col("mi") - F.col("cohort_mi")).alias("month_offset")).agg(
         F.count(F.lit(1)).alias("customers")
     )
     base = F.max(F.when(F.col("month_offset") == 0, F.col("customers"))).over(Window.partitionBy("cohort_mi"))
-    cohort_label = F.format_string(
-        "%04d-%02d", (F.col("cohort_mi") / 12).cast("int"), (F.col("cohort_mi") % 12 + 1).cast("int")
-    )
+    cohort_label = _month_label(F.col("cohort_mi"))
     return counts.select(
         cohort_label.alias("cohort_month"),
         F.col("month_offset").cast("int").alias("month_offset"),
@@ -51,6 +48,31 @@ def cohort_retention(staged: DataFrame) -> DataFrame:
     )
 
 
+def _customer_months(staged: DataFrame) -> DataFrame:
+    """Distinct (customer, month index) pairs with each customer's first month.
+    Deduplicated with map-side combining first, so the window sees one row per
+    customer-month however many lines a customer has."""
+    months = staged.select("customer_id", month_index(F.col("invoice_date")).alias("mi")).distinct()
+    return months.withColumn("cohort_mi", F.min("mi").over(Window.partitionBy("customer_id")))
+
+
+def _month_label(index: F.Column) -> F.Column:
+    return F.format_string("%04d-%02d", (index / 12).cast("int"), (index % 12 + 1).cast("int"))
+
+
+def new_vs_returning_monthly(staged: DataFrame) -> DataFrame:
+    """Per invoice month: distinct customers, those buying for the first time
+    and those who had bought in an earlier month."""
+    pairs = _customer_months(staged)
+    counts = pairs.groupBy("mi").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("mi") == F.col("cohort_mi")).alias("new_customers"),
+        F.count_if(F.col("mi") > F.col("cohort_mi")).alias("returning_customers"),
+    )
+    return counts.select(_month_label(F.col("mi")).alias("month_key"), "customers", "new_customers",
+                         "returning_customers")
+
+
 def invoice_totals(staged: DataFrame) -> DataFrame:
     """One row per staged invoice: lines, customers, time span, units, revenue."""
     return staged.groupBy("invoice_no").agg(

@@ -278,6 +278,11 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.cohort_retention(_staged(spark, data_dir))
 
 
+def new_vs_returning_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: customers, first-time buyers and returning buyers."""
+    return analytics.new_vs_returning_monthly(_staged(spark, data_dir))
+
+
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per staged invoice."""
     return analytics.invoice_totals(_staged(spark, data_dir))
