@@ -1,9 +1,12 @@
 """Ready-made queries over a dataset folder.
 
 Each function takes ``(spark, data_dir)``, reads the tables it needs from
-``data_dir`` (see :mod:`salesmart.sources.tables`) and returns a DataFrame. They
-compose the operators the way the daily jobs do, but without writing tables,
-so any report can be computed straight from the raw lines.
+``data_dir`` (see :mod:`salesmart.sources.tables`) and returns a DataFrame.
+Reports and analyses compose the operators straight from the raw lines
+without writing anything. Queries about the jobs themselves (loading,
+validating, rebuilding, exporting) run those jobs against a fresh warehouse
+below the shared scratch root (``spark.checkpoint.dir``) and return a table
+as stored.
 """
 
 from __future__ import annotations
