@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 def month_key(ts: Column) -> Column:
     """'yyyy-MM' label of a zone-less timestamp or a date, built from its year
     and month so the session time zone never plays a part."""
-    return F.format_string("%04d-%02d", F.year(ts), F.month(ts))
+    return F.when(ts.isNotNull(), F.format_string("%04d-%02d", F.year(ts), F.month(ts)))
 
 
 def month_index(ts: Column) -> Column:

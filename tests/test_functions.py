@@ -59,7 +59,8 @@ def test_calendar_ignores_session_time_zone(spark):
     from salesmart.functions.calendar import date_key, month_key
 
     df = spark.createDataFrame(
-        [(dt.datetime(2021, 1, 31, 23, 59),), (dt.datetime(2021, 3, 1, 0, 0),), (dt.datetime(2018, 11, 4, 0, 30),)],
+        [(dt.datetime(2021, 1, 31, 23, 59),), (dt.datetime(2021, 3, 1, 0, 0),), (dt.datetime(2018, 11, 4, 0, 30),),
+         (None,)],
         "t timestamp_ntz",
     )
     exprs = [month_key(F.col("t")), date_key(F.col("t")), weekday_name(F.to_date("t"))]
@@ -73,3 +74,4 @@ def test_calendar_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert results[0] == results[1] == results[2]
     assert results[0][0][0] == "2021-01" and results[0][1][0] == "2021-03"
+    assert results[0][3] == (None, None, None)
