@@ -59,22 +59,26 @@ def write_rejects(wh: Warehouse, classified: DataFrame) -> None:
     wh.overwrite_partitions(rejected_lines(classified), REJECTED)
 
 
-def stored_keys(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Stored staging rows in the invoice months the batch touches.
+def stored_keys(wh: Warehouse, classified: DataFrame) -> DataFrame:
+    """Stored staging rows in the invoice months the batch can touch.
 
-    The months are collected first -- at most one row per calendar month --
-    and become a partition filter, so the anti join reads only those stored
+    The months of every parseable invoice time in the batch (a superset of
+    the months its staged rows fall in) are collected first -- at most one row
+    per calendar month, computed from the invoice_date column alone -- and
+    become a partition filter, so the anti join reads only those stored
     partitions. (Dynamic partition pruning does not apply to anti joins.)
     """
-    months = [r[0] for r in batch.select("invoice_month").distinct().collect()]
+    if not wh.exists(STAGING):
+        return wh.read(STAGING)
+    months_df = classified.select(month_key(F.col("invoice_ts")).alias("m")).where(F.col("m").isNotNull())
+    months = [r[0] for r in months_df.distinct().collect()]
     return wh.read(STAGING).where(F.col("invoice_month").isin(months))
 
 
 def write_staging(wh: Warehouse, classified: DataFrame) -> None:
     """Append staging rows for keys not stored yet; stored rows win, and among
     new lines of one key the first by row_seq."""
-    batch = stage_rows(classified)
-    fresh = insert_if_absent(batch, stored_keys(wh, batch), PRUNED_KEY)
+    fresh = insert_if_absent(stage_rows(classified), stored_keys(wh, classified), PRUNED_KEY)
     wh.append(fresh, STAGING)
 
 
