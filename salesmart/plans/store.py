@@ -75,6 +75,16 @@ PARTITIONS = {
 }
 
 
+def run_together(*writes) -> None:
+    """Run independent table writes as concurrent Spark jobs and wait for all;
+    the first failure is raised. Each write is a no-argument callable."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
+
+
 # Up to this many files are selected by naming their partitions (pruned at
 # planning); more are selected with a semi join.
 FILE_LIST_LIMIT = 10000

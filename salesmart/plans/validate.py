@@ -17,7 +17,16 @@ from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_key
 from salesmart.operators.validation import classify, insert_if_absent, rejected_lines, typed_lines
-from salesmart.plans.store import LOADED_FILES, RAW, REJECTED, STAGED_FILES, STAGING, Warehouse, rows_of_files
+from salesmart.plans.store import (
+    LOADED_FILES,
+    RAW,
+    REJECTED,
+    STAGED_FILES,
+    STAGING,
+    Warehouse,
+    rows_of_files,
+    run_together,
+)
 from salesmart.schemas import STAGING_KEY
 
 # The anti join also matches on the invoice month (a function of the key), so
@@ -95,8 +104,9 @@ def validate_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> Validat
     and parsed column costs more than it saves.
     """
     classified = classify(lines)
-    write_rejects(wh, classified)
-    write_staging(wh, classified)
+    # Rejects and staging are keyed independently, so they are written
+    # concurrently; the files are marked only after both are stored.
+    run_together(lambda: write_rejects(wh, classified), lambda: write_staging(wh, classified))
     mark_staged(wh, files)
     return ValidateResult(files, classified)
 
