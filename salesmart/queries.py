@@ -22,7 +22,7 @@ from salesmart.plans.export import export_monthly, month_counts, read_export
 from salesmart.plans.extract import extracted_lines, load_new_files, run_counts
 from salesmart.plans.transform import rebuild_star_schema
 from salesmart.plans.validate import validate_lines, validate_pending
-from salesmart.session import scratch_path, shared_root
+from salesmart.session import scratch_path
 from salesmart.sources import landing
 from salesmart.operators import analytics, approx, audit, marts, reports, warehouse
 from salesmart.operators.validation import TYPED_COLUMNS, classify, keep_first, parse_fields, rejected_lines, typed_lines
@@ -84,11 +84,13 @@ def _fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-customer summary, checkpointed to the shared checkpoint folder: it
-    is one row per customer and feeds several aggregates and a scalar
-    subquery, which would otherwise each recompute staging."""
-    shared_root(spark)
-    return warehouse.customer_summary(_staged(spark, data_dir)).checkpoint()
+    """Per-customer summary, written once as a table below the shared scratch
+    root and read back: it is one row per customer and feeds several
+    aggregates and a scalar subquery, which would otherwise each recompute
+    staging."""
+    path = scratch_path(spark, "customer-summary")
+    warehouse.customer_summary(_staged(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _rfm(spark: SparkSession, data_dir: str) -> DataFrame:
