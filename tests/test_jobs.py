@@ -152,3 +152,19 @@ def test_loaded_lines_get_arrival_numbers_in_file_order(spark):
     result = load_new_files(wh, files_frame(spark, {"2021-01_b.csv": GOOD, "2021-01_a.csv": REPAIRED}))
     got = [(r.source_file, r.line_no, r.row_seq) for r in result.lines.orderBy("row_seq").collect()]
     assert got == [("2021-01_a.csv", 1, 15), ("2021-01_a.csv", 2, 16), ("2021-01_b.csv", 1, 17), ("2021-01_b.csv", 2, 18)]
+
+
+def test_exclusive_running_sum_matches_brute_force(spark):
+    import random
+
+    from salesmart.plans.extract import exclusive_running_sum
+
+    rng = random.Random(7)
+    rows = [(f"f{i:05d}_{rng.randint(0, 99)}", rng.choice([0, 0, 1, 5, 1000, rng.randint(0, 10**6)])) for i in range(500)]
+    df = spark.createDataFrame(rows, "name string, n bigint")
+    got = {r.name: r.offset for r in exclusive_running_sum(df, "name", "n", 7).collect()}
+    running, expected = 0, {}
+    for name, n in sorted(rows):
+        expected[name] = running
+        running += n
+    assert got == expected
