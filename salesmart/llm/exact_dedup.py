@@ -86,12 +86,13 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     repeated = marks.groupBy(*key).agg(F.count("*").alias("n")).where("n > 1").drop("n")
     suspects = marks.join(repeated, key).select("doc_id", *key).distinct()
     differing = _differing(text, suspects).select(*key, F.lit(True).alias("differs"))
+    groups = marks.groupBy(*key).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")).join(differing, key, "left")
+    equal = marks.join(groups.where("differs IS NULL").drop("differs"), key)
     # Texts that collide without being equal are told apart by their digest.
-    exact = marks.join(differing, key, "left").withColumn("apart", F.when(F.col("differs"), F.col("text_sha256")).otherwise(""))
-
-    group = [*key, "apart"]
-    groups = exact.groupBy(*group).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    return exact.join(groups, group).select(
+    apart = [*key, "text_sha256"]
+    collided = marks.join(differing.drop("differs"), key)
+    split = collided.join(collided.groupBy(*apart).agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), apart)
+    return equal.unionByName(split).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256",
     )
 

@@ -13,6 +13,7 @@ without gaps.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 
@@ -27,35 +28,58 @@ WINDOW = 4096
 SEGMENT = 256
 END_ID = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words a worker remembers the ids of; the oldest results are dropped beyond it.
+#: How special tokens begin.
+SPECIAL = b"<|"
+PLAIN_WORD = re.compile(rb"[a-z]+")
+#: A word whose last letter is ASCII, and the ASCII punctuation after it. An
+#: apostrophe there may belong to a contraction.
+ENDED_WORD = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~][!-/:-@\[-`{-~]*)", re.DOTALL)
+#: Words a worker remembers the ids of; beyond it, it starts afresh.
 CACHED_WORDS = 1_000_000
 
 
 class WordEncoder:
-    """Ids of texts under a tokenizer that never merges across white space.
+    """Ids of texts under a lower-casing tokenizer that drops white space and
+    splits words into runs of letters and runs of punctuation.
 
     Words repeat, so their ids are remembered and a text is put together from
-    its words' ids."""
+    its words' ids. A word that ends in punctuation is put together from the
+    word without it and the punctuation."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         self.ids: dict[bytes, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
-        words = text.encode().split()
-        new = list(set(words).difference(self.ids))
+        data = text.encode()
+        # Special tokens are matched before lower-casing and are case-sensitive.
+        words = data.split() if SPECIAL in data else data.lower().split()
+        new = set(words).difference(self.ids)
         if new:
             if len(self.ids) > CACHED_WORDS:
                 self.ids.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+                new = set(words)
+            ended = {w: m.groups() for w in new if SPECIAL not in w and (m := ENDED_WORD.fullmatch(w))}
+            parts = {p for pair in ended.values() for p in pair} | (new - ended.keys())
+            self._learn(parts.difference(self.ids))
+            self.ids.update((w, self.ids[head] + self.ids[tail]) for w, (head, tail) in ended.items())
         return b"".join(map(self.ids.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        rest = []
+        for w in words:
+            if PLAIN_WORD.fullmatch(w):  # one run of letters: nothing to normalise or split
+                self.ids[w] = np.array([t.id for t in self.model.tokenize(w.decode())], "<u4").tobytes()
+            else:
+                rest.append(w)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in rest], add_special_tokens=False)
+        self.ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(rest, found))
+
 
 _encoders: dict[int, WordEncoder] = {}
 

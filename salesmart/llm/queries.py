@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import exact_dedup, mixing, packing, simhash_dedup
+from salesmart.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, simhash_dedup
+from salesmart.llm import personal_data as pii
+from salesmart.llm import quality as quality_model
+from salesmart.llm import toxicity as toxicity_model
 from salesmart.sources.tables import read_table
 
 
@@ -28,3 +31,29 @@ def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of equal texts and the one that stays."""
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score, learned from the labelled ones."""
+    return toxicity_model.toxicity_scores(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and how alike it finds an edited version and
+    the next document."""
+    return fingerprints.compare_with_next(read_table(spark, data_dir, "documents"))
+
+
+def quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected quality grade and whether it is kept."""
+    return quality_model.quality_grades(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Email and IP addresses, card and phone numbers in each document."""
+    return pii.find_personal_data(read_table(spark, data_dir, "documents"))
+
+
+def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines that repeat an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))

@@ -144,3 +144,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bit
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_print = rooted.join(smallest, "root").select("fp", "component_id")
     return marks.join(by_print, "fp").select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
+    """The rows of ``docs`` whose id is the smallest of its group of near copies,
+    unchanged; rows that share that id all stay, and so do rows without an id."""
+    groups = near_duplicates(docs, shingle_words, max_bits)
+    dropped = groups.where("doc_id != component_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)

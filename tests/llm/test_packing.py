@@ -21,7 +21,8 @@ def ids_of(tokenizer, text):
 
 def test_word_encoder_equals_whole_texts(tokenizer):
     encoder = packing.WordEncoder(tokenizer.to_str())
-    for text in ["It's  ÉTÉ café 1234!!\n\tx", "<|endoftext|> a<|endoftext|>b", "́ a ́b İΣ", "漢字 🙂🙂 ß\x1cq\x85r", "don't DON'T ' s 's", ""]:
+    for text in ["It's  ÉTÉ café 1234!!\n\tx", "<|endoftext|> a<|endoftext|>b", "́ a ́b İΣ", "漢字 🙂🙂 ß\x1cq\x85r", "don't DON'T ' s 's", "",
+                 "end. End!? x's. x'.s' a.'b a!'s WORD%%% word,word. é. éa... a…! 5. a5! <|ENDOFTEXT|> <|endoftext|>. b<|endoftext|>!", "ABC. ,abc, a\u0301. a.\u0301"]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == ids_of(tokenizer, text)[:-1]
 
 
