@@ -24,7 +24,7 @@ BIN_BITS = 9
 BINS = 1 << BIN_BITS
 STORED_BITS = 4
 FIRST_TRIES = 16
-RANGE_ROWS = 10_000
+RANGE_ROWS = 1000
 _EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(64 - BIN_BITS)
 _DONORS = np.argsort(np.random.default_rng(11).random((BINS, BINS)), axis=1).astype(np.int16)
 

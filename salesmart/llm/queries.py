@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, simhash_dedup
+from salesmart.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, passages, simhash_dedup
 from salesmart.llm import personal_data as pii
 from salesmart.llm import quality as quality_model
 from salesmart.llm import toxicity as toxicity_model
@@ -57,3 +57,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that repeat an earlier line of the corpus, exactly or nearly."""
     return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def passage_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat an earlier one."""
+    return passages.repeated_passages(read_table(spark, data_dir, "documents"))
