@@ -23,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from salesmart.schemas import INGESTION_LOG_SCHEMA, RAW_SCHEMA, REJECTED_SCHEMA, STAGING_SCHEMA
 
@@ -121,13 +120,11 @@ class Warehouse:
         """The stored table; an empty frame with the table's schema if it was
         never written (tables without a declared schema must exist)."""
         schema = SCHEMAS.get(table)
-        try:
-            reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-            return reader.parquet(self.path(table))
-        except AnalysisException:
-            if schema is None:
-                raise
+        if schema is None:
+            return self.spark.read.parquet(self.path(table))
+        if not self.exists(table):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(table))
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema = SCHEMAS.get(table)

@@ -11,6 +11,7 @@ from salesmart.plans.extract import load_new_files
 from salesmart.plans.store import Warehouse
 from salesmart.plans.validate import validate_pending
 from salesmart.schemas import LANDING_FILE_SCHEMA
+from salesmart.sources.landing import plain_file_name
 
 
 def landing_table_source(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -30,7 +31,7 @@ def landing_folder_source(spark: SparkSession, folder: str, max_files_per_trigge
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     df = reader.load(folder)
     return df.select(
-        F.col("_metadata.file_name").alias("source_file"),
+        plain_file_name().alias("source_file"),
         F.col("_metadata.file_size").alias("byte_size"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
         F.col("value").alias("body"),

@@ -12,7 +12,7 @@ from salesmart.plans import store
 from salesmart.plans.catchup import catch_up
 from salesmart.plans.daily import bootstrap, daily_run
 from salesmart.plans.export import export_monthly, read_export
-from salesmart.plans.extract import load_new_files
+from salesmart.plans.extract import exclusive_running_sum, load_new_files
 from salesmart.plans.transform import rebuild_star_schema
 from salesmart.plans.validate import mark_staged, pending_files, validate_pending, write_rejects, write_staging
 from salesmart.schemas import LANDING_FILE_SCHEMA, SALES_COLUMNS
@@ -157,7 +157,6 @@ def test_loaded_lines_get_arrival_numbers_in_file_order(spark):
 def test_exclusive_running_sum_matches_brute_force(spark):
     import random
 
-    from salesmart.plans.extract import exclusive_running_sum
 
     rng = random.Random(7)
     rows = [(f"f{i:05d}_{rng.randint(0, 99)}", rng.choice([0, 0, 1, 5, 1000, rng.randint(0, 10**6)])) for i in range(500)]
@@ -168,3 +167,26 @@ def test_exclusive_running_sum_matches_brute_force(spark):
         expected[name] = running
         running += n
     assert got == expected
+
+
+def test_run_stopped_before_the_rebuild_is_finished_by_the_next(spark):
+    line = "536365,85123A,HOLDER,6,2023-01-05 08:26:00,2.55,17850,United Kingdom"
+    files = files_frame(spark, {"2023-01_shop00001.csv": f"{HEADER}\n{line}\n"})
+    stopped = new_warehouse(spark)
+    load_new_files(stopped, files)
+    validate_pending(stopped)
+    assert daily_run(stopped, files).rebuilt
+    assert stopped.read(store.SALES_MONTHLY).count() == 1
+    assert not daily_run(stopped, files).rebuilt
+
+
+def test_offsets_without_exchange_reuse(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(300_000).selectExpr("lpad(cast(id as string), 7, '0') AS name", "id % 7 AS lines")
+        total = exclusive_running_sum(df, "name", "lines", 8)
+        # Every seven files hold 21 lines.
+        plain = "int(name) div 7 * 21 + int(int(name) % 7 * (int(name) % 7 - 1) / 2)"
+        assert total.where(f"offset != {plain}").count() == 0 and total.count() == 300_000
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")

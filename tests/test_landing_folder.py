@@ -64,3 +64,14 @@ def test_folder_stream(spark, folder):
     )
     query.awaitTermination()
     assert sorted(r.invoice_no for r in wh.read(store.STAGING).collect()) == ["1", "2", "3"]
+
+
+def test_names_with_special_characters(spark, tmp_path):
+    names = {"2021-01 shop 1.csv", "a+b%20c.csv", "été.csv"}
+    for name in names:
+        (tmp_path / name).write_text("x", encoding="utf-8")
+    assert {r["source_file"] for r in landing.read_landing_folder(spark, str(tmp_path)).collect()} == names
+
+
+def test_bare_carriage_return_stays_in_its_cell():
+    assert landing._tokenise('a,b\r\none\rtwo,"x\ry"\n') == [["a", "b"], ["one\rtwo", "x\ry"]]
