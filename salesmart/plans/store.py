@@ -43,7 +43,10 @@ STREAM_REJECTED = "stream/rejected_records"
 
 RAW_STORED = T.StructType([*RAW_SCHEMA.fields, T.StructField("line_no", T.LongType())])
 STAGING_STORED = T.StructType([*STAGING_SCHEMA.fields, T.StructField("invoice_month", T.StringType())])
-STAGED_FILES_SCHEMA = T.StructType([T.StructField("source_file", T.StringType())])
+# The last arrival number of a file when it was validated; NULL covers all loads.
+STAGED_FILES_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("last_row_seq", T.LongType())]
+)
 # One row per load of a file: its arrival-number range and line count.
 LOADED_FILES_SCHEMA = T.StructType(
     [

@@ -1,7 +1,7 @@
 """Validate raw lines of files not yet staged, resumably.
 
-A run takes the raw lines of pending files (files with no ``staged_files``
-row), replaces those files' rows in the reject table, appends staging rows for
+A run takes the raw lines of pending files (files loaded since their last
+``staged_files`` row, if any), replaces those files' rows in the reject table, appends staging rows for
 keys not yet stored, and only then marks the files as staged. Every step is
 keyed by file or by staging key, so a run stopped anywhere and started again
 ends with the same tables as one uninterrupted run.
@@ -50,11 +50,15 @@ class ValidateResult:
 
 
 def pending_files(wh: Warehouse, only: Sequence[str] | None = None) -> DataFrame:
-    """Files in the raw table with no ``staged_files`` row."""
-    files = wh.read(LOADED_FILES).select("source_file").distinct()
+    """``source_file`` and ``last_row_seq`` of files whose latest load has not been
+    validated. A file loaded again, as after a stop before its log row, is
+    pending again, since its lines may have changed."""
+    files = wh.read(LOADED_FILES).groupBy("source_file").agg(F.max("last_row_seq").alias("last_row_seq"))
     if only is not None:
         files = files.where(F.col("source_file").isin(list(only)))
-    return files.join(wh.read(STAGED_FILES), "source_file", "left_anti")
+    marks = wh.read(STAGED_FILES).select(F.col("source_file").alias("marked"), F.col("last_row_seq").alias("up_to"))
+    covered = F.coalesce(F.col("up_to") >= F.col("last_row_seq"), F.lit(True))
+    return files.join(marks, (F.col("source_file") == F.col("marked")) & covered, "left_anti")
 
 
 def stage_rows(classified: DataFrame) -> DataFrame:

@@ -190,3 +190,23 @@ def test_offsets_without_exchange_reuse(spark):
         assert total.where(f"offset != {plain}").count() == 0 and total.count() == 300_000
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_changed_file_loaded_again_is_validated_again(spark):
+    # Made-up lines: a run stops after validation but before the file's log row,
+    # and the file has one more good and one bad line when it is loaded again.
+    values = {"invoice_no": "1000{0}", "stock_code": "85123A", "description": "Mug", "quantity": "{1}", "invoice_date": "2021-03-0{0} 10:00:00", "unit_price": "2.5", "customer_id": "17850", "country": "France"}
+    line = ",".join(values[c] for c in SALES_COLUMNS)
+    first = "\n".join([HEADER, line.format(1, 2)])
+    changed = "\n".join([first, line.format(2, 3), line.format(3, -4)])
+    wh = new_warehouse(spark)
+    load_new_files(wh, files_frame(spark, {"2021-03.csv": first}))
+    validate_pending(wh)
+    wh.replace(spark.createDataFrame([], store.INGESTION_LOG_SCHEMA), store.LOG)
+
+    result = daily_run(wh, files_frame(spark, {"2021-03.csv": changed}))
+    counts = result.validation.counts(wh).first()
+    assert (counts["rows_valid"], counts["rows_rejected"]) == (2, 1)
+    assert wh.read(store.STAGING).count() == 2
+    assert wh.read(store.REJECTED).count() == 1
+    assert daily_run(wh, files_frame(spark, {"2021-03.csv": changed})).validation is None
