@@ -1,12 +1,15 @@
 """Near-duplicate passages by compact windows.
 
-Under each of a few hash functions, the Cartesian tree of a text's shingle
-hashes groups all its long subsequences by their smallest hash: a tree node is
-the smallest of exactly the subsequences that contain it and stay within its
-subtree. Nodes too narrow for a passage are never made, so a text has about two
-windows per passage length. Windows of different texts with the same smallest
-hash are laid over each other at it; places where enough hash functions agree
-are verified on the words themselves.
+Two passages of 50 words whose sets of five-word shingles have a Jaccard
+similarity of 0.8 differ in one place inside at most, and longer ones have long
+stretches between edits as well, so any two share a run of 25 words. The
+Cartesian tree of a text's hashes of 17 words in a row groups all subsequences by
+their smallest hash: a tree node is the smallest of exactly the subsequences that
+contain it and stay within its subtree. Nodes too narrow for a run of 25 words are
+never made; the others name the same place in every copy of such a run.
+
+Places with equal hashes are where two texts are laid over each other. From there
+the common run is followed both ways and across edits, on the words themselves.
 """
 
 from __future__ import annotations
@@ -24,102 +27,182 @@ from salesmart.llm.shared import ship_package, stored, whole_text
 PASSAGE_WORDS = 50
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-FACTORS = np.random.default_rng(13).integers(1, 2**63, 4, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-ENOUGH = 2
-#: Agreeing windows are counted over stretches of this many words.
-STRETCH = 1024
+#: Words that any two similar passages have in common in a row, and how many of
+#: them are hashed together. Longer keys meet fewer unrelated texts.
+COMMON_WORDS = 25
+KEY_WORDS = 17
+#: Shingles of the shortest passage.
+WIDTH = PASSAGE_WORDS - SHINGLE_WORDS + 1
 
 
-def shingle_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash per word shingle; A-Z lower-cased, ASCII white space."""
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash per word; A-Z lower-cased, ASCII white space."""
     words = text.encode().lower().split()
-    n = max(0, len(words) - SHINGLE_WORDS + 1)
-    one = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
+
+
+def shingle_hashes(words: np.ndarray, length: int = SHINGLE_WORDS) -> np.ndarray:
+    """A 64-bit hash for each ``length`` words in a row."""
+    n = max(0, len(words) - length + 1)
     out = np.zeros(n, np.uint64)
-    for i in range(SHINGLE_WORDS):
-        out = (out * np.uint64(0x9E3779B97F4A7C15)) ^ one[i : i + n]
-    return out ^ (out >> np.uint64(29))
+    for i in range(length):
+        out = (out * np.uint64(0x9E3779B97F4A7C15)) ^ words[i : i + n]
+    out = (out ^ (out >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    return out ^ (out >> np.uint64(32))
 
 
-def compact_windows(hashes: np.ndarray, width: int) -> Iterator[tuple[int, int, int]]:
-    """``(low, at, high)``: position ``at`` holds the smallest hash of every
+def compact_windows(hashes: np.ndarray, width: int, ends: np.ndarray | None = None) -> np.ndarray:
+    """Rows ``(low, at, high)``: position ``at`` holds the smallest hash of every
     subsequence of ``[low, high)`` around it. Of equal hashes the middle one
-    splits, which keeps the tree of a repetitive text shallow."""
-    open_ranges = [(0, len(hashes))]
-    while open_ranges:
-        low, high = open_ranges.pop()
-        if high - low < width:
-            continue
-        part = hashes[low:high]
-        least = np.flatnonzero(part == part.min())
-        at = low + int(least[len(least) // 2])
-        yield low, at, high
-        open_ranges += [(low, at), (at + 1, high)]
+    splits, which keeps the tree of a repetitive text shallow. ``ends`` are the
+    ends of several texts that lie one after the other in ``hashes``."""
+    high = np.array([len(hashes)]) if ends is None else np.asarray(ends)
+    low = np.concatenate(([0], high[:-1]))
+    found = [np.zeros((0, 3), np.int64)]
+    while (wide := high - low >= width).any():
+        low, high = low[wide], high[wide]
+        sizes = high - low
+        starts = np.cumsum(sizes) - sizes
+        places = np.repeat(low - starts, sizes) + np.arange(sizes.sum())
+        part = hashes[places]
+        least = np.flatnonzero(part == np.repeat(np.minimum.reduceat(part, starts), sizes))
+        first = np.searchsorted(least, starts)
+        at = places[least[(first + np.append(first[1:], len(least))) // 2]]
+        found.append(np.stack([low, at, high], axis=1))
+        low, high = np.concatenate([low, at + 1]), np.concatenate([at, high])
+    return np.concatenate(found)
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    width = PASSAGE_WORDS - SHINGLE_WORDS + 1
     for batch in batches:
-        for i in range(0, len(batch), 500):
-            out = []
-            for doc_id, text in zip(batch["doc_id"][i : i + 500], batch["text"][i : i + 500]):
-                base = shingle_hashes(text)
-                for k, factor in enumerate(FACTORS):
-                    mixed = base * factor
-                    mixed ^= mixed >> np.uint64(32)
-                    out += [(k, int(mixed[at].view(np.int64)), doc_id, at) for _, at, _ in compact_windows(mixed, width)]
-            yield pd.DataFrame(out, columns=["fn", "least", "doc_id", "at"])
-
-
-def _contexts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The shingles around each wanted place, as far as a passage through it goes."""
-    reach = PASSAGE_WORDS - SHINGLE_WORDS
+        for i in range(0, len(batch), 200):
+            ids = batch["doc_id"].to_numpy()[i : i + 200]
+            keys = [shingle_hashes(word_hashes(t), KEY_WORDS) for t in batch["text"][i : i + 200]]
+            ends = np.cumsum([len(k) for k in keys])
+            every = np.concatenate(keys)
+            at = compact_windows(every, COMMON_WORDS - KEY_WORDS + 1, ends)[:, 1]
+            text = np.searchsorted(ends, at, side="right")
+            yield pd.DataFrame({"least": every[at].view(np.int64), "doc_id": ids[text], "at": (at - np.append(0, ends)[text]).astype(np.int32)})
+
+
+def _words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"doc_id": batch["doc_id"], "words": [word_hashes(t).tobytes() for t in batch["text"]]})
+
+
+def _run(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values ``a`` and ``b`` have in common from their start."""
+    n, step = min(len(a), len(b)), 64
+    done = 0
+    while done < n:
+        apart = a[done : min(done + step, n)] != b[done : min(done + step, n)]
+        if apart.any():
+            return done + int(apart.argmax())
+        done, step = done + step, step * 4
+    return n
+
+
+def _follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
+    """Common runs ``(place in a, place in b, length)`` from the start of both."""
+    n = _run(a, b)
+    return [(0, 0, n)] if n else []
+
+
+def _longest_similar(runs: np.ndarray, len_a: int, len_b: int) -> Iterator[tuple[int, int, int, int]]:
+    """``(start, end, match_start, match_end)``, in shingles, of the longest
+    similar passages that begin and end with one of ``runs``, without overlaps.
+    Passages too short are widened into the text around them."""
+    open_ranges = [(0, len(runs))]
+    total = np.append(0, np.cumsum(runs[:, 2]))
+    while open_ranges:
+        low, high = open_ranges.pop()
+        best = None
+        for i in range(low, high):
+            wide_a = np.maximum(runs[i:high, 0] + runs[i:high, 2] - runs[i, 0], WIDTH)
+            wide_b = np.maximum(runs[i:high, 1] + runs[i:high, 2] - runs[i, 1], WIDTH)
+            same = total[i + 1 : high + 1] - total[i]
+            good = np.flatnonzero(same >= SIMILARITY * (wide_a + wide_b - same) - 1e-9)
+            if len(good) and (best is None or wide_a[good[-1]] > best[0]):
+                best = int(wide_a[good[-1]]), i, i + int(good[-1]), int(wide_b[good[-1]])
+        if best:
+            wide_a, i, j, wide_b = best
+            start, match = min(int(runs[i, 0]), len_a - wide_a), min(int(runs[i, 1]), len_b - wide_b)
+            yield start, start + wide_a, match, match + wide_b
+            open_ranges += [(low, i), (j + 1, high)]
+
+
+def common_passages(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]]) -> list[tuple[int, int, int, int, float]]:
+    """``(start, end, match_start, match_end, similarity)``, in shingles, of the
+    similar passages of two texts through ``places`` where they agree."""
+    found: dict[tuple[int, int, int, int], float] = {}
+    if min(len(a), len(b)) < WIDTH:
+        return []
+    followed: dict[int, int] = {}
+    for p, q in sorted(places):
+        if p < followed.get(p - q, 0):
+            continue
+        before = [(p - x - n, q - y - n, n) for x, y, n in _follow(a[:p][::-1], b[:q][::-1])]
+        after = [(p + x, q + y, n) for x, y, n in _follow(a[p:], b[q:])]
+        runs = np.array(before[::-1] + after, np.int64).reshape(-1, 3)
+        if before and after and before[0][0] + before[0][2] == p and after[0][0] == p:
+            k = len(before)
+            runs[k - 1, 2] += runs[k, 2]
+            runs = np.delete(runs, k, axis=0)
+        for x, y, n in runs.tolist():
+            followed[x - y] = max(followed.get(x - y, 0), x + n)
+        for s, e, t, u in _longest_similar(runs, len(a), len(b)):
+            one, two = np.unique(a[s:e]), np.unique(b[t:u])
+            same = len(np.intersect1d(one, two, assume_unique=True))
+            found[s, e, t, u] = same / (len(one) + len(two) - same)
+    # A passage inside another one of the same two texts says nothing new.
+    kept: list[tuple[int, int, int, int, float]] = []
+    reach = -1
+    for (s, e, t, u), similarity in sorted(found.items(), key=lambda x: (x[0][0], -x[0][1])):
+        if e > reach and similarity >= SIMILARITY:
+            kept.append((s, e, t, u, similarity))
+            reach = e
+    return kept
+
+
+def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         out = []
-        for doc_id, text, places in zip(batch["doc_id"], batch["text"], batch["places"]):
-            hashes = np.pad(shingle_hashes(text), reach)
-            out += [(doc_id, at, hashes[at : at + 2 * reach + 1].tobytes()) for at in places.tolist()]
-        yield pd.DataFrame(out, columns=["doc_id", "at", "around"])
+        for doc_id, match_id, at, match_at, x, y in batch[["doc_id", "match_id", "at", "match_at", "words", "match_words"]].itertuples(index=False):
+            a, b = (shingle_hashes(np.frombuffer(w, np.uint64)) for w in (x, y))
+            more = SHINGLE_WORDS - 1
+            out += [(doc_id, s, e + more, match_id, t, u + more, alike) for s, e, t, u, alike in common_passages(a, b, list(zip(at.tolist(), match_at.tolist())))]
+        yield pd.DataFrame(out, columns=["doc_id", "start", "end", "match_id", "match_start", "match_end", "similarity"])
+
+
+PASSAGES = "doc_id long, start int, end int, match_id long, match_start int, match_end int, similarity double"
 
 
-def _alike(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-    """Jaccard similarity of the most similar passages laid over each other."""
-    width = PASSAGE_WORDS - SHINGLE_WORDS + 1
-    for a, b in batches:
-        best = []
-        for x, y in zip(a, b):
-            p, q = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-            run = np.concatenate(([0], np.cumsum((p == q) & (p != 0))))
-            same = int((run[width:] - run[:-width]).max())
-            best.append(same / (2 * width - same))
-        yield pd.Series(best, dtype="float64")
+def _verified(links: DataFrame, words: DataFrame) -> DataFrame:
+    """The similar passages through ``links(doc_id, at, match_id, match_at)``."""
+    place = F.collect_list(F.struct("at", "match_at")).alias("places")
+    pairs = links.groupBy("doc_id", "match_id").agg(place).select("doc_id", "match_id", "places.at", "places.match_at")
+    other = words.select(F.col("doc_id").alias("match_id"), F.col("words").alias("match_words"))
+    return pairs.join(words, "doc_id").join(other, "match_id").mapInPandas(_compared, PASSAGES)
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``word`` (a place inside the passage), ``match_id``,
-    ``match_word`` and ``similarity`` for passages of at least 50 words that are
-    nearly equal to one of an earlier document or place.
+    """``doc_id``, ``start``, ``end``, ``match_id``, ``match_start``, ``match_end``
+    and ``similarity`` for passages of at least 50 words that are nearly equal to
+    one of an earlier document or place. Words are counted from 0; ``end`` is the
+    first word after the passage. ``similarity`` is the Jaccard similarity of the
+    passages' sets of five-word shingles.
 
     Each window is compared with the first one that has its smallest hash, so a
     passage with any number of copies gives one row per copy. Null, empty and
-    short texts have no passages, and rows without an id are left out. Words are
-    compared place by place: an inserted word ends a match. Other columns are
-    ignored."""
+    short texts have no passages, and rows without an id are left out. Other
+    columns are ignored."""
     ship_package(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", whole_text().alias("text"))
-    windows = stored(texts.mapInPandas(_windows, "fn int, least long, doc_id long, at int"), "windows")
-    firsts = windows.groupBy("fn", "least").agg(F.min(F.struct("doc_id", "at")).alias("m"), F.count("*").alias("n")).where("n > 1")
-    met = windows.join(firsts, ["fn", "least"]).where("doc_id != m.doc_id OR at != m.at")
-    overlaid = met.groupBy("doc_id", F.col("m.doc_id").alias("match_id"), (F.col("at") - F.col("m.at")).alias("shift"), F.floor(F.col("at") / STRETCH).alias("stretch"))
-    agreed = overlaid.agg(F.min("at").alias("at"), F.bit_count(F.bit_or(F.expr("shiftleft(1, fn)"))).alias("functions"))
-    pairs = stored(agreed.where(F.col("functions") >= ENOUGH).select("doc_id", "at", "match_id", (F.col("at") - F.col("shift")).alias("match_at")), "passage-pairs")
-
-    places = pairs.select("doc_id", "at").unionByName(pairs.select(F.col("match_id").alias("doc_id"), F.col("match_at").alias("at"))).distinct()
-    wanted = texts.join(places.groupBy("doc_id").agg(F.collect_list("at").alias("places")), "doc_id")
-    around = stored(wanted.mapInPandas(_contexts, "doc_id long, at int, around binary"), "passage-words")
-    other = around.select(F.col("doc_id").alias("match_id"), F.col("at").alias("match_at"), F.col("around").alias("match_around"))
-    both = pairs.join(around, ["doc_id", "at"]).join(other, ["match_id", "match_at"])
-    alike = F.pandas_udf(_alike, "double")("around", "match_around")
-    return both.withColumn("similarity", alike).where(F.col("similarity") >= SIMILARITY).select(
-        "doc_id", F.col("at").alias("word"), "match_id", F.col("match_at").alias("match_word"), "similarity",
-    )
+    windows = stored(texts.mapInPandas(_windows, "least long, doc_id long, at int"), "windows")
+    firsts = windows.groupBy("least").agg(F.min(F.struct("doc_id", "at")).alias("m"), F.count("*").alias("n")).where("n > 1")
+    met = windows.join(firsts.select("least", "m"), "least").where("doc_id != m.doc_id OR at != m.at")
+    links = stored(met.select("least", "doc_id", "at", F.col("m.doc_id").alias("match_id"), F.col("m.at").alias("match_at")), "passage-links")
+
+    ids = links.select("doc_id").union(links.select("match_id")).distinct()
+    words = stored(texts.join(ids, "doc_id").mapInPandas(_words, "doc_id long, words binary"), "passage-words")
+    return _verified(links, words)
