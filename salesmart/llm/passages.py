@@ -102,10 +102,24 @@ def _run(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
-def _follow(a: np.ndarray, b: np.ndarray) -> list[tuple[int, int, int]]:
-    """Common runs ``(place in a, place in b, length)`` from the start of both."""
-    n = _run(a, b)
-    return [(0, 0, n)] if n else []
+def _follow(a: np.ndarray, b: np.ndarray, same: int = 0) -> list[tuple[int, int, int]]:
+    """Common runs ``(place in a, place in b, length)`` from the start of both, each
+    the nearest after the one before. Similar passages differ in a quarter of what
+    they share at most, so no wider gap is crossed; ``same`` is what they share so far."""
+    runs, p, q = [], 0, 0
+    while True:
+        n = _run(a[p:], b[q:])
+        if n:
+            runs.append((p, q, n))
+            p, q, same = p + n, q + n, same + n
+        for reach in (WIDTH // 2, same // 4):
+            _, i, j = np.intersect1d(a[p : p + reach], b[q : q + reach], return_indices=True)
+            if len(i):
+                break
+        else:
+            return runs
+        nearest = int((i + j).argmin())
+        p, q = p + int(i[nearest]), q + int(j[nearest])
 
 
 def _longest_similar(runs: np.ndarray, len_a: int, len_b: int) -> Iterator[tuple[int, int, int, int]]:
@@ -141,8 +155,8 @@ def common_passages(a: np.ndarray, b: np.ndarray, places: list[tuple[int, int]])
     for p, q in sorted(places):
         if p < followed.get(p - q, 0):
             continue
-        before = [(p - x - n, q - y - n, n) for x, y, n in _follow(a[:p][::-1], b[:q][::-1])]
         after = [(p + x, q + y, n) for x, y, n in _follow(a[p:], b[q:])]
+        before = [(p - x - n, q - y - n, n) for x, y, n in _follow(a[:p][::-1], b[:q][::-1], sum(n for _, _, n in after))]
         runs = np.array(before[::-1] + after, np.int64).reshape(-1, 3)
         if before and after and before[0][0] + before[0][2] == p and after[0][0] == p:
             k = len(before)
