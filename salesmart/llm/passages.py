@@ -102,6 +102,15 @@ def _run(a: np.ndarray, b: np.ndarray) -> int:
     return n
 
 
+def _meet(a: np.ndarray, b: np.ndarray) -> tuple[int, int, int] | None:
+    """The nearest places at which ``a`` and ``b`` hold the same value: their sum,
+    and each of them."""
+    first: dict[int, int] = {}
+    for j, value in enumerate(b.tolist()):
+        first.setdefault(value, j)
+    return min(((i + first[v], i, first[v]) for i, v in enumerate(a.tolist()) if v in first), default=None)
+
+
 def _follow(a: np.ndarray, b: np.ndarray, same: int = 0) -> list[tuple[int, int, int]]:
     """Common runs ``(place in a, place in b, length)`` from the start of both, each
     the nearest after the one before. Similar passages differ in a quarter of what
@@ -112,14 +121,13 @@ def _follow(a: np.ndarray, b: np.ndarray, same: int = 0) -> list[tuple[int, int,
         if n:
             runs.append((p, q, n))
             p, q, same = p + n, q + n, same + n
-        for reach in (WIDTH // 2, same // 4):
-            _, i, j = np.intersect1d(a[p : p + reach], b[q : q + reach], return_indices=True)
-            if len(i):
-                break
-        else:
+        near, far = WIDTH // 2, same // 4
+        met = _meet(a[p : p + near], b[q : q + near])
+        if not met and far > near:
+            met = _meet(a[p : p + far], b[q : q + far])
+        if not met:
             return runs
-        nearest = int((i + j).argmin())
-        p, q = p + int(i[nearest]), q + int(j[nearest])
+        p, q = p + met[1], q + met[2]
 
 
 def _longest_similar(runs: np.ndarray, len_a: int, len_b: int) -> Iterator[tuple[int, int, int, int]]:
@@ -199,6 +207,13 @@ def _verified(links: DataFrame, words: DataFrame) -> DataFrame:
     return pairs.join(words, "doc_id").join(other, "match_id").mapInPandas(_compared, PASSAGES)
 
 
+def _open(links: DataFrame, found: DataFrame) -> DataFrame:
+    """The ``links`` whose place is in no passage of ``found`` yet."""
+    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    inside = F.exists("spans", lambda s: (F.col("at") >= s["start"]) & (F.col("at") + KEY_WORDS <= s["end"]))
+    return links.join(spans, "doc_id", "left").where(~F.coalesce(inside, F.lit(False))).select("least", "doc_id", "at")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``start``, ``end``, ``match_id``, ``match_start``, ``match_end``
     and ``similarity`` for passages of at least 50 words that are nearly equal to
@@ -206,8 +221,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     first word after the passage. ``similarity`` is the Jaccard similarity of the
     passages' sets of five-word shingles.
 
-    Each window is compared with the first one that has its smallest hash, so a
-    passage with any number of copies gives one row per copy. Null, empty and
+    Each window is compared with the first one that has its smallest hash, which
+    settles nearly all copies in one comparison each. Windows still without a
+    passage are compared with the first of themselves, and what is left then with
+    every earlier window of the same hash. A passage found in several texts only
+    then is reported with the first of them. Null, empty and
     short texts have no passages, and rows without an id are left out. Other
     columns are ignored."""
     ship_package(docs.sparkSession)
@@ -219,4 +237,16 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     ids = links.select("doc_id").union(links.select("match_id")).distinct()
     words = stored(texts.join(ids, "doc_id").mapInPandas(_words, "doc_id long, words binary"), "passage-words")
-    return _verified(links, words)
+    found = stored(_verified(links, words), "passages-of-firsts")
+
+    left = stored(_open(links, found), "passages-open")
+    leaders = left.groupBy("least").agg(F.min(F.struct("doc_id", "at")).alias("m"))
+    again = left.join(leaders, "least").where("doc_id != m.doc_id OR at != m.at")
+    found = found.unionByName(stored(_verified(again.select("doc_id", "at", F.col("m.doc_id").alias("match_id"), F.col("m.at").alias("match_at")), words), "passages-of-leaders"))
+
+    left = stored(_open(left, found), "passages-left")
+    earlier = links.select("least", F.col("doc_id").alias("match_id"), F.col("at").alias("match_at"))
+    rest = left.join(earlier, "least").where("match_id < doc_id OR match_id = doc_id AND match_at < at")
+    first = F.min(F.struct("match_id", "match_start", "match_end", "similarity")).alias("m")
+    last = _verified(rest, words).groupBy("doc_id", "start", "end").agg(first).select("doc_id", "start", "end", "m.*")
+    return found.unionByName(last).distinct()
