@@ -55,8 +55,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lines that repeat an earlier line of the corpus, exactly or nearly."""
-    return line_dedup.repeated_lines(read_table(spark, data_dir, "documents"))
+    """Each line's class of equal lines, how many classes are similar to it, and
+    whether it repeats an earlier line of the corpus, exactly or nearly."""
+    return line_dedup.line_classes(read_table(spark, data_dir, "documents"))
 
 
 def passage_copies(spark: SparkSession, data_dir: str) -> DataFrame:
