@@ -123,7 +123,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
     """
     ship_package(docs.sparkSession)
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    known = labelled_sample(docs, labels, F.col("toxic"), sample, (fold != 1) & F.col("toxic").isin(0, 1))
+    usable = (fold != 1) & F.col("toxic").isin(0, 1)
+    known = labelled_sample(docs, labels, F.col("toxic"), sample, usable)
     half = F.pmod(F.xxhash64("text"), F.lit(2))
     ordinary, toxic = build_dictionaries(known.where(half == 0))
 
@@ -142,6 +143,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) ->
                 counts.setdefault(int(c), [0, 0])[label] += 1
         weights = {c: math.log((t + 0.5) / (y.sum() + 1)) - math.log((o + 0.5) / (len(y) - y.sum() + 1)) for c, (o, t) in counts.items()}
         slope, intercept = fit_curve(np.array([evidence(set(map(int, c)), weights) for c in seen["cells"]]), y)
+        # The sample cuts the larger class; its odds are put back to those of all labels.
+        of_all = {r["toxic"]: max(1.0, r["count"] / sample) for r in labels.where("doc_id IS NOT NULL").where(usable).groupBy("toxic").count().collect()}
+        intercept += math.log(of_all[1] / of_all[0])
 
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         distances = _worker_distances(ordinary, toxic)

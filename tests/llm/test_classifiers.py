@@ -33,6 +33,15 @@ def test_toxicity_on_held_out_rows(spark):
     assert rows[600]["score"] == rows[601]["score"] < 0.3
 
 
+def test_toxicity_keeps_the_odds_of_all_labels_when_it_samples(spark):
+    rng = random.Random(7)
+    docs = table(spark, [text(rng) for _ in range(900)])
+    # Labels that the texts say nothing about: only how common they are is known.
+    labels = spark.createDataFrame([(i, int(i % 15 == 0)) for i in range(900)], "doc_id long, toxic int")
+    scores = [r["score"] for r in toxicity.toxicity_scores(docs, labels, sample=40).collect()]
+    assert sum(scores) / len(scores) < 0.2
+
+
 def test_toxicity_without_labels(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert [r["predicted"] for r in toxicity.toxicity_scores(table(spark, ["a b", None]), none).collect()] == [0, 0]
