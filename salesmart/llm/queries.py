@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from salesmart.llm import exact_dedup, fingerprints, line_dedup, mixing, packing, passages, simhash_dedup
+from salesmart.llm import alignment, exact_dedup, fingerprints, line_dedup, mixing, packing, passages, pieces, simhash_dedup
 from salesmart.llm import personal_data as pii
 from salesmart.llm import quality as quality_model
 from salesmart.llm import toxicity as toxicity_model
@@ -63,3 +66,18 @@ def line_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def passage_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat an earlier one."""
     return passages.repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and of a SentencePiece vocabulary line up in
+    each document, and how well the corpus supports the pairs that end together."""
+    return alignment.link_support(read_table(spark, data_dir, "documents"))
+
+
+def piece_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's SentencePiece ids and of the text they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], alignment.PIECE_FILE)
+    encoded = pieces.encode_documents(read_table(spark, data_dir, "documents"), path)
+    ids = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    digests = F.sha2(ids, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
+    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), *digests)
