@@ -16,7 +16,6 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +34,13 @@ WORD_BORDER = re.compile(r"(?<=[^ ]) (?=\S)")
 SPACE_THEN_BLANK = re.compile(r" \s")
 #: A pair of ids is written as ``a * PAIR + b``.
 PAIR = 1 << 32
+#: Words of the byte-level vocabulary: contractions, letters, numbers, other signs, white space.
+BYTE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: What follows an a token, a b token, the last a token and the last b token of a group.
+#: The first becomes a comma too once the tokens are counted.
+SEPARATORS = b".,|;"
+#: New words are aligned in groups of about this many letters.
+TOGETHER = 20_000
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
 
@@ -68,6 +74,20 @@ def split_words(text: str) -> list[str]:
     return text.split(" ") if text else []
 
 
+class Pieces:
+    """The bytes of a vocabulary's tokens."""
+
+    def __init__(self, texts: list[bytes]):
+        self.lengths = np.array([len(t) for t in texts])
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.data = np.frombuffer(b"".join(texts), np.uint8)
+
+    def join(self, ids: np.ndarray) -> bytes:
+        lengths = self.lengths[ids]
+        shift = np.repeat(self.starts[ids] - (np.cumsum(lengths) - lengths), lengths)
+        return self.data[shift + np.arange(len(shift))].tobytes()
+
+
 def _number_text(top: int) -> tuple[np.ndarray, np.ndarray]:
     """Decimal digits of 0 to ``top - 1``, one row each with room for a separator, and
     their lengths."""
@@ -76,75 +96,77 @@ def _number_text(top: int) -> tuple[np.ndarray, np.ndarray]:
     return rows.view(np.uint8).reshape(top, width), np.char.str_len(rows)
 
 
-@dataclass
-class Words:
-    """What is known of words: their groups as text, the pairs of ids that end
-    together, and the number of ``a`` tokens."""
-
-    groups: dict[str, bytes]
-    links: dict[str, bytes]
-    n_a: dict[str, int]
-    broken: set[str]  # their tokens do not hold the word's bytes
-    size: int = 0
-
-
 class Aligner:
     """Aligns texts and remembers their words."""
 
     def __init__(self, byte_definition: str, piece_model: bytes):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
+        import tiktoken
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
-        self.a = Tokenizer.from_str(byte_definition)
-        self.a.encode_special_tokens = True  # their strings in a text are plain text
-        self.b = SentencePieceProcessor(model_proto=piece_model)
+        tokenizer = Tokenizer.from_str(byte_definition)
         value = {c: i for i, c in enumerate(byte_letters())}
-        vocabulary = {i: t for t, i in self.a.get_vocab(with_added_tokens=False).items()}
-        self.a_text = [bytes(value[c] for c in vocabulary.get(i, "")) for i in range(max(vocabulary) + 1)]
+        vocabulary = {i: bytes(map(value.__getitem__, t)) for t, i in tokenizer.get_vocab(with_added_tokens=False).items()}
+        # The ids follow the order of merges, so they serve as ranks.
+        self.a = tiktoken.Encoding("a", pat_str=BYTE_WORDS, mergeable_ranks={t: i for i, t in vocabulary.items()}, special_tokens={})
+        self.b = SentencePieceProcessor(model_proto=piece_model)
         b = self.b
-        self.b_text = [bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode() for i in range(b.get_piece_size())]
-        self.a_length, self.b_length = (np.array([len(t) for t in texts]) for texts in (self.a_text, self.b_text))
-        self.digits, self.n_digits = _number_text(max(len(self.a_text), len(self.b_text)))
-        self.words = Words({}, {}, {}, set())
-
-    def align(self, texts: list[str]) -> list[tuple[int, bytes, bytes]]:
-        """For each text the number of ``a`` tokens, its groups as text and its links.
-        All are zero or empty for a text whose bytes the tokens do not hold."""
+        self.a_bytes = Pieces([vocabulary.get(i, b"") for i in range(max(vocabulary) + 1)])
+        self.b_bytes = Pieces([bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("\u2581", " ").encode() for i in range(b.get_piece_size())])
+        self.digits, self.n_digits = _number_text(max(len(self.a_bytes.lengths), len(self.b_bytes.lengths)))
+        self.groups: dict[str, bytes] = {}  # of each word, see SEPARATORS
+        self.links: dict[str, bytes] = {}
+        self.broken: set[str] = set()  # words whose tokens do not hold their bytes
+        self.remembered = 0
+
+    def align(self, texts: list[str]) -> list[tuple[int, int, bytes, bytes]]:
+        """For each text the number of ``a`` and ``b`` tokens, its groups as text and
+        its links. All are zero or empty if the tokens do not hold the text's bytes."""
         split = [split_words(t) for t in texts]
-        if self.words.size > REMEMBERED:
-            self.words = Words({}, {}, {}, set())
-        known = self.words
-        self._learn([w for w in set().union(*split).difference(known.n_a) if w not in known.broken])
+        if self.remembered > REMEMBERED:
+            self.groups, self.links, self.broken, self.remembered = {}, {}, set(), 0
+        self._learn(set().union(*split).difference(self.groups, self.broken))
         out = []
         for words in split:
-            if known.broken and not known.broken.isdisjoint(words):
+            if self.broken and not self.broken.isdisjoint(words):
                 words = []
-            out.append((sum(map(known.n_a.__getitem__, words)), b"".join(map(known.groups.__getitem__, words))[:-1], b"".join(map(known.links.__getitem__, words))))
+            groups = b"".join(map(self.groups.__getitem__, words))
+            n_a, n_b = groups.count(b".") + groups.count(b"|"), groups.count(b",") + groups.count(b";")
+            out.append((n_a, n_b, groups[:-1].replace(b".", b","), b"".join(map(self.links.__getitem__, words))))
         return out
 
-    def _learn(self, words: list[str]) -> None:
-        if not words:
-            return
-        whole = [" " + w for w in words]
-        a = [e.ids for e in self.a.encode_batch_fast(whole, add_special_tokens=False)]
-        b = self.b.encode(words, num_threads=1)  # puts the space before a word itself
-        fine = []
-        for i, (text, x, y) in enumerate(zip(whole, a, b)):
-            data = text.encode()
-            if b"".join([self.a_text[t] for t in x]) == data == b"".join([self.b_text[t] for t in y]):
-                fine.append(i)
-            else:
-                self.words.broken.add(words[i])
-            self.words.size += len(data) + OVERHEAD
-        if fine:
-            self._group([words[i] for i in fine], [a[i] for i in fine], [b[i] for i in fine])
-
-    def _group(self, words: list[str], a: list[list[int]], b: list[list[int]]) -> None:
-        """Align words that lie one after the other as if they were one text."""
-        n_a = np.fromiter(map(len, a), np.int64, len(a))
-        a_ids, b_ids = (np.fromiter((t for ids in x for t in ids), np.int64) for x in (a, b))
-        a_ends, b_ends = np.cumsum(self.a_length[a_ids]), np.cumsum(self.b_length[b_ids])
+    def _learn(self, words: set[str]) -> None:
+        """Align words that lie one after the other as if they were one text, each
+        after a space. Words that white space begins or ends would run into others."""
+        group, letters = [], 0
+        for w in words:
+            if not w or w[0].isspace() or w[-1].isspace() or "\u2581" in w:
+                self._learn_group([w])
+                continue
+            group.append(w)
+            letters += len(w) + 1
+            if letters > TOGETHER:
+                self._learn_group(group)
+                group, letters = [], 0
+        if group:
+            self._learn_group(group)
+
+    def _learn_group(self, words: list[str]) -> None:
+        text = " ".join(words)  # the tokenizer of b puts a space before it
+        data = b" " + text.encode()
+        a_ids, b_ids = self.a.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(self.b.encode(text), np.int64)
+        self.remembered += len(data) + OVERHEAD * len(words)
+        if self.a_bytes.join(a_ids) == data == self.b_bytes.join(b_ids):
+            self._group(words, a_ids, b_ids)
+        elif len(words) == 1:
+            self.broken.update(words)
+        else:
+            for w in words:
+                self._learn_group([w])
+
+    def _group(self, words: list[str], a_ids: np.ndarray, b_ids: np.ndarray) -> None:
+        a_ends, b_ends = np.cumsum(self.a_bytes.lengths[a_ids]), np.cumsum(self.b_bytes.lengths[b_ids])
         a_last, b_last = group_ends(a_ends, b_ends)
         last = np.flatnonzero(a_last == np.arange(len(a_ids)))  # one a token for each group
         a_group, b_group = np.searchsorted(last, a_last), np.searchsorted(last, b_last)
@@ -154,20 +176,19 @@ class Aligner:
         # Groups follow each other, each with its a tokens before its b tokens.
         a_count, b_count = (np.concatenate(([0], np.cumsum(np.bincount(g, minlength=len(last))))) for g in (a_group, b_group))
         a_at, b_at = np.arange(len(a_ids)) + b_count[a_group], np.arange(len(b_ids)) + a_count[b_group + 1]
-        ids, mark = np.empty(len(a_ids) + len(b_ids), np.int64), np.full(len(a_ids) + len(b_ids), ord(","), np.uint8)
+        ids, mark = np.empty(len(a_ids) + len(b_ids), np.int64), np.empty(len(a_ids) + len(b_ids), np.uint8)
         ids[a_at], ids[b_at] = a_ids, b_ids
-        mark[a_at[last]], mark[b_at[b_end]] = ord("|"), ord(";")
+        mark[a_at], mark[b_at], mark[a_at[last]], mark[b_at[b_end]] = SEPARATORS
         rows, lengths = self.digits[ids], self.n_digits[ids]
         rows[np.arange(len(ids)), lengths] = mark
         text = rows[np.arange(rows.shape[1]) <= lengths[:, None]].tobytes()
 
-        word_ends = np.searchsorted(last, np.cumsum(n_a) - 1) + 1  # in groups
+        byte_ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        word_ends = np.searchsorted(a_ends[last], byte_ends) + 1  # in groups
         text_ends = np.concatenate(([0], np.cumsum(lengths + 1)))[a_count[word_ends] + b_count[word_ends]].tolist()
         link_data, link_ends = links.astype("<i8").tobytes(), (8 * word_ends).tolist()
-        known = self.words
-        known.n_a.update(zip(words, n_a.tolist()))
-        known.groups.update((w, text[i:j]) for w, i, j in zip(words, [0, *text_ends], text_ends))
-        known.links.update((w, link_data[i:j]) for w, i, j in zip(words, [0, *link_ends], link_ends))
+        self.groups.update(zip(words, [text[i:j] for i, j in zip([0, *text_ends], text_ends)]))
+        self.links.update(zip(words, [link_data[i:j] for i, j in zip([0, *link_ends], link_ends)]))
 
 
 _aligners: dict[int, Aligner] = {}
@@ -199,11 +220,9 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(number, definitions.value)
         for batch in batches:
-            n_a, groups, links = map(list, zip(*aligner.align(batch.column("text").to_pylist())) if len(batch) else ([], [], []))
+            n_a, n_b, groups, links = map(list, zip(*aligner.align(batch.column("text").to_pylist())) if len(batch) else ([],) * 4)
             n_links = [len(x) // 8 for x in links]
-            tokens = [g.count(b",") + g.count(b"|") + g.count(b";") + (g != b"") for g in groups]
             pairs = pa.ListArray.from_arrays(np.cumsum([0, *n_links], dtype=np.int32), pa.array(np.frombuffer(b"".join(links), "<i8")))
-            n_b = [t - a for t, a in zip(tokens, n_a)]
             counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_links)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *counts, pa.array(groups, pa.binary()).cast(pa.string()), pairs], ["doc_id", "n_a", "n_b", "n_groups", "groups", "links"])
 

@@ -53,11 +53,11 @@ ALIGNER = aligner()
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.text(st.characters(exclude_categories=["Cs"]), max_size=25) | st.text("ab \n\t'", max_size=25), max_size=4))
 def test_any_texts_equal_brute_force(texts):
-    for text, (n_a, groups, links) in zip(texts, ALIGNER.align(texts)):
+    for text, (n_a, n_b, groups, links) in zip(texts, ALIGNER.align(texts)):
         expected, pairs = brute_force(text)
         assert groups.decode() == expected
         assert [divmod(k, alignment.PAIR) for k in np.frombuffer(links, "<i8").tolist()] == pairs
-        assert n_a == len(tokens(text)[0])
+        assert (n_a, n_b) == tuple(map(len, tokens(text)))
 
 
 def test_long_chains_of_overlaps():
