@@ -22,13 +22,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import ship_package, stored, whole_text
+from salesmart.llm.shared import in_groups, ship_package, stored, whole_text
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
 #: A worker starts afresh after remembering this much: a word counts its bytes and
 #: ``OVERHEAD``, so that many short words are bounded too.
-REMEMBERED, OVERHEAD = 15_000_000, 30
+REMEMBERED, OVERHEAD = 10_000_000, 30
 #: Where both tokenizers begin a token: at a space between two other characters.
 WORD_BORDER = re.compile(r"(?<=[^ ]) (?=\S)")
 SPACE_THEN_BLANK = re.compile(r" \s")
@@ -41,6 +41,8 @@ BYTE_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s
 SEPARATORS = b".,|;"
 #: New words are aligned in groups of about this many letters.
 TOGETHER = 20_000
+#: Texts are aligned in groups of about this many letters.
+TEXTS_TOGETHER = 1_000_000
 SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups string, links array<long>"
 
 
@@ -139,17 +141,8 @@ class Aligner:
     def _learn(self, words: set[str]) -> None:
         """Align words that lie one after the other as if they were one text, each
         after a space. Words that white space begins or ends would run into others."""
-        group, letters = [], 0
-        for w in words:
-            if not w or w[0].isspace() or w[-1].isspace() or "\u2581" in w:
-                self._learn_group([w])
-                continue
-            group.append(w)
-            letters += len(w) + 1
-            if letters > TOGETHER:
-                self._learn_group(group)
-                group, letters = [], 0
-        if group:
+        alone = [w for w in words if not w or w[0].isspace() or w[-1].isspace() or "\u2581" in w]
+        for group in [*([w] for w in alone), *in_groups(words.difference(alone), TOGETHER)]:
             self._learn_group(group)
 
     def _learn_group(self, words: list[str]) -> None:
@@ -191,6 +184,15 @@ class Aligner:
         self.links.update(zip(words, [link_data[i:j] for i, j in zip([0, *link_ends], link_ends)]))
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batches that hold about ``TEXTS_TOGETHER`` letters, and their texts."""
+    for batch in batches:
+        done = 0
+        for texts in in_groups(batch.column("text").to_pylist(), TEXTS_TOGETHER):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
+
+
 _aligners: dict[int, Aligner] = {}
 
 
@@ -219,8 +221,8 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(number, definitions.value)
-        for batch in batches:
-            n_a, n_b, groups, links = map(list, zip(*aligner.align(batch.column("text").to_pylist())) if len(batch) else ([],) * 4)
+        for batch, texts in small_batches(batches):
+            n_a, n_b, groups, links = map(list, zip(*aligner.align(texts)))
             n_links = [len(x) // 8 for x in links]
             pairs = pa.ListArray.from_arrays(np.cumsum([0, *n_links], dtype=np.int32), pa.array(np.frombuffer(b"".join(links), "<i8")))
             counts = [pa.array(x, pa.int64()) for x in (n_a, n_b, n_links)]

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import ship_package, whole_text
+from salesmart.llm.shared import in_groups, ship_package, whole_text
 
 SPACE = "\u2581"  # how a model writes a space
 CODE_POINTS = 0x110000
@@ -28,8 +28,9 @@ NO_RANK = np.iinfo(np.int32).max
 #: A worker starts afresh after remembering this much: a word counts its letters and
 #: ``OVERHEAD``, so that many short words are bounded too.
 REMEMBERED, OVERHEAD = 30_000_000, 30
-#: New words are encoded in groups of about this many letters.
-TOGETHER = 2_000_000
+#: Texts are encoded in groups of about this many letters, and decoded in groups of
+#: about this many ids, which bounds what a worker holds beside a batch.
+TOGETHER = 1_000_000
 SPACED_WORD = re.compile(" +[^ ]*")
 
 
@@ -259,28 +260,20 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian signed 32-bit numbers; none for an empty one."""
-        split = [_words(t) for t in texts]
-        new = set().union(*split).difference(self.ids)
-        if self.remembered > REMEMBERED:
-            self.ids.clear()
-            self.remembered, new = 0, set().union(*split)
-        self._learn(new)
-        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        group, letters = [], 0
-        for w in words:
-            group.append(w)
-            letters += len(w) + 1
-            if letters > TOGETHER:
-                self._learn_group(group)
-                group, letters = [], 0
-        if group:
-            self._learn_group(group)
-
-    def _learn_group(self, words: list[str]) -> None:
-        self.ids.update(zip(words, encode_words(self.model, [" " + w for w in words])))
-        self.remembered += sum(map(len, words)) + OVERHEAD * len(words)
+        found = []
+        for group in in_groups(texts, TOGETHER):
+            split = [_words(t) for t in group]
+            if self.remembered > REMEMBERED:
+                self.ids.clear()
+                self.remembered = 0
+            self._learn(list(set().union(*split).difference(self.ids)))
+            found += [b"".join(map(self.ids.__getitem__, words)) for words in split]
+        return found
+
+    def _learn(self, words: list[str]) -> None:
+        if words:
+            self.ids.update(zip(words, encode_words(self.model, [" " + w for w in words])))
+            self.remembered += sum(map(len, words)) + OVERHEAD * len(words)
 
 
 def decode_ids(model: PieceModel, ids: np.ndarray, ends: np.ndarray) -> list[str]:
@@ -340,7 +333,12 @@ class PieceCodec:
             for lists in batches:
                 missing = lists.is_null().to_pylist()
                 ends = np.cumsum([n or 0 for n in lists.value_lengths().to_pylist()])
-                found = decode_ids(model.value, lists.flatten().to_numpy(zero_copy_only=True), ends) if len(ends) else []
+                ids, found, first = lists.flatten().to_numpy(zero_copy_only=True), [], 0
+                while first < len(ends):
+                    begin = ends[first - 1] if first else 0
+                    last = max(first + 1, np.searchsorted(ends, begin + TOGETHER, "right"))
+                    found += decode_ids(model.value, ids[begin : ends[last - 1]], ends[first:last] - begin)
+                    first = last
                 yield pa.array([None if gone else t for gone, t in zip(missing, found)], pa.string())
 
         return F.arrow_udf(texts, "string")(ids)

@@ -7,7 +7,7 @@ import math
 import os
 import tempfile
 import zipfile
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -53,6 +53,19 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def in_groups(texts: Iterable[str], letters: int) -> Iterator[list[str]]:
+    """The texts in order, in lists of about ``letters`` letters each."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text) + 1
+        if size > letters:
+            yield group
+            group, size = [], 0
+    if group:
+        yield group
+
+
 def block_bits(rows: int) -> int:
     """Bits of a hash that split ``rows`` rows into about sqrt(rows) blocks of
     about sqrt(rows) rows, so that neither level of a two-level sum is large."""
