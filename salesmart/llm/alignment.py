@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import in_groups, ship_package, stored, whole_text
+from salesmart.llm.shared import in_groups, ship_package, small_batches, stored, whole_text
 
 BYTE_FILE = "byte_bpe_50k.json"
 PIECE_FILE = "piece_bpe_32k.model"
@@ -184,15 +184,6 @@ class Aligner:
         self.links.update(zip(words, [link_data[i:j] for i, j in zip([0, *link_ends], link_ends)]))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
-    """Slices of the batches that hold about ``TEXTS_TOGETHER`` letters, and their texts."""
-    for batch in batches:
-        done = 0
-        for texts in in_groups(batch.column("text").to_pylist(), TEXTS_TOGETHER):
-            yield batch.slice(done, len(texts)), texts
-            done += len(texts)
-
-
 _aligners: dict[int, Aligner] = {}
 
 
@@ -221,7 +212,7 @@ def aligned_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(number, definitions.value)
-        for batch, texts in small_batches(batches):
+        for batch, texts in small_batches(batches, TEXTS_TOGETHER):
             n_a, n_b, groups, links = map(list, zip(*aligner.align(texts)))
             n_links = [len(x) // 8 for x in links]
             pairs = pa.ListArray.from_arrays(np.cumsum([0, *n_links], dtype=np.int32), pa.array(np.frombuffer(b"".join(links), "<i8")))

@@ -17,20 +17,21 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.llm.shared import in_groups, ship_package, whole_text
+from salesmart.llm.shared import ship_package, small_batches, whole_text
 
 SPACE = "\u2581"  # how a model writes a space
 CODE_POINTS = 0x110000
 NO_RANK = np.iinfo(np.int32).max
 #: A worker starts afresh after remembering this much: a word counts its letters and
 #: ``OVERHEAD``, so that many short words are bounded too.
-REMEMBERED, OVERHEAD = 30_000_000, 30
-#: Texts are encoded in groups of about this many letters, and decoded in groups of
-#: about this many ids, which bounds what a worker holds beside a batch.
+REMEMBERED, OVERHEAD = 15_000_000, 30
+#: Texts are encoded in groups of about this many letters.
 TOGETHER = 1_000_000
+#: Lists of ids are decoded in groups of this many.
+LISTS_TOGETHER = 500
 SPACED_WORD = re.compile(" +[^ ]*")
 
 
@@ -260,15 +261,12 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian signed 32-bit numbers; none for an empty one."""
-        found = []
-        for group in in_groups(texts, TOGETHER):
-            split = [_words(t) for t in group]
-            if self.remembered > REMEMBERED:
-                self.ids.clear()
-                self.remembered = 0
-            self._learn(list(set().union(*split).difference(self.ids)))
-            found += [b"".join(map(self.ids.__getitem__, words)) for words in split]
-        return found
+        split = [_words(t) for t in texts]
+        if self.remembered > REMEMBERED:
+            self.ids.clear()
+            self.remembered = 0
+        self._learn(list(set().union(*split).difference(self.ids)))
+        return [b"".join(map(self.ids.__getitem__, words)) for words in split]
 
     def _learn(self, words: list[str]) -> None:
         if words:
@@ -304,44 +302,15 @@ def _encoder(model: PieceModel, number: int) -> Encoder:
     return _encoders[number]
 
 
-class PieceCodec:
-    """Column functions that encode and decode with the model in ``path``."""
+def _id_lists(found: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *(len(f) // 4 for f in found)], dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")))
 
-    def __init__(self, spark: SparkSession, path: str):
-        ship_package(spark)
-        self.model = spark.sparkContext.broadcast(read_model(path))
-        self.number = hash((spark.sparkContext.applicationId, id(self.model)))
 
-    def encode(self, text: Column) -> Column:
-        """Ids of a text as ``array<int>``; an empty text has none, a null one null."""
-        model, number = self.model, self.number
-
-        def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encoder = _encoder(model.value, number)
-            for texts in batches:
-                found = encoder.encode([t or "" for t in texts.to_pylist()])
-                ends = np.cumsum([0] + [len(f) // 4 for f in found]).astype(np.int32)
-                yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(found), "<i4")), mask=texts.is_null())
-
-        return F.arrow_udf(ids, "array<int>")(text)
-
-    def decode(self, ids: Column) -> Column:
-        """The text of an array of ids; null for a null array. A null id raises."""
-        model = self.model
-
-        def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for lists in batches:
-                missing = lists.is_null().to_pylist()
-                ends = np.cumsum([n or 0 for n in lists.value_lengths().to_pylist()])
-                ids, found, first = lists.flatten().to_numpy(zero_copy_only=True), [], 0
-                while first < len(ends):
-                    begin = ends[first - 1] if first else 0
-                    last = max(first + 1, np.searchsorted(ends, begin + TOGETHER, "right"))
-                    found += decode_ids(model.value, ids[begin : ends[last - 1]], ends[first:last] - begin)
-                    first = last
-                yield pa.array([None if gone else t for gone, t in zip(missing, found)], pa.string())
-
-        return F.arrow_udf(texts, "string")(ids)
+def _decoded(model: PieceModel, lists: pa.ListArray) -> pa.StringArray:
+    """Texts of lists of ids; a null list counts as empty."""
+    ends = np.cumsum([n or 0 for n in lists.value_lengths().to_pylist()])
+    return pa.array(decode_ids(model, lists.flatten().to_numpy(zero_copy_only=True), ends), pa.string())
 
 
 def encode_documents(docs: DataFrame, path: str) -> DataFrame:
@@ -349,6 +318,31 @@ def encode_documents(docs: DataFrame, path: str) -> DataFrame:
     SentencePiece model in ``path`` gives its whole text, without begin and end ids,
     and the text that they decode to. A null text counts as empty and has no ids;
     repeated rows are encoded each, and other columns are ignored."""
-    codec = PieceCodec(docs.sparkSession, path)
-    encoded = docs.select("doc_id", codec.encode(whole_text()).alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).alias("decoded"))
+    spark = docs.sparkSession
+    ship_package(spark)
+    model = spark.sparkContext.broadcast(read_model(path))
+    number = hash((spark.sparkContext.applicationId, path))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(model.value, number)
+        for batch, texts in small_batches(batches, TOGETHER):
+            ids = _id_lists(encoder.encode(texts))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, _decoded(encoder.model, ids)], ["doc_id", "ids", "decoded"])
+
+    return docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")).mapInArrow(encode, "doc_id long, ids array<int>, decoded string")
+
+
+def decode_documents(encoded: DataFrame, path: str) -> DataFrame:
+    """``doc_id`` and ``decoded``, the text of the ``ids`` of every row of ``encoded``.
+    A null array counts as empty; a null id raises."""
+    spark = encoded.sparkSession
+    ship_package(spark)
+    model = spark.sparkContext.broadcast(read_model(path))
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), LISTS_TOGETHER):
+                part = batch.slice(start, LISTS_TOGETHER)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), _decoded(model.value, part.column("ids"))], ["doc_id", "decoded"])
+
+    return encoded.select(F.col("doc_id").cast("long"), F.col("ids").cast("array<int>")).mapInArrow(decode, "doc_id long, decoded string")

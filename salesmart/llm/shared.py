@@ -9,6 +9,7 @@ import tempfile
 import zipfile
 from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,6 +67,16 @@ def in_groups(texts: Iterable[str], letters: int) -> Iterator[list[str]]:
         yield group
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], letters: int) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+    """Slices of the batches that hold about ``letters`` letters of ``text``, and their
+    texts, to bound what a worker holds at once."""
+    for batch in batches:
+        done = 0
+        for texts in in_groups(batch.column("text").to_pylist(), letters):
+            yield batch.slice(done, len(texts)), texts
+            done += len(texts)
+
+
 def block_bits(rows: int) -> int:
     """Bits of a hash that split ``rows`` rows into about sqrt(rows) blocks of
     about sqrt(rows) rows, so that neither level of a two-level sum is large."""

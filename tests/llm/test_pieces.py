@@ -68,3 +68,10 @@ def test_documents(spark):
     assert all(r.decoded == LIBRARY.decode(r.ids) for r in rows)
     assert pieces.encode_documents(table(spark, []), PATH).count() == 0
 
+
+def test_stored_ids_decode(spark):
+    lists = [LIBRARY.encode(t) for t in ODD] + [[1, 0, 2], [], None]
+    encoded = spark.createDataFrame(list(enumerate(lists)), "doc_id long, ids array<int>")
+    rows = sorted(pieces.decode_documents(encoded, PATH).collect())
+    assert [r.decoded for r in rows] == [LIBRARY.decode(ids or []) for ids in lists]
+
