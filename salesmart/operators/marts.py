@@ -32,7 +32,12 @@ def customer_rfm(summary: DataFrame) -> DataFrame:
 def sales_monthly(staged: DataFrame) -> DataFrame:
     """Revenue, distinct orders and average order value per invoice month.
     An invoice with lines in two months counts in both."""
-    monthly = staged.groupBy(month_key(F.col("invoice_date")).alias("month_key")).agg(
+    return summarize_months(staged.select(month_key(F.col("invoice_date")).alias("month_key"), "invoice_no", "revenue"))
+
+
+def summarize_months(parts: DataFrame) -> DataFrame:
+    """The same from :func:`salesmart.operators.warehouse.invoice_parts`."""
+    monthly = parts.groupBy("month_key").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.count_distinct("invoice_no").alias("order_count"),
     )

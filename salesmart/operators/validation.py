@@ -2,7 +2,8 @@
 
 Raw lines carry the eight sales cells as text plus ``row_seq`` (arrival
 order), ``source_file`` and usually ``loaded_at``. Nothing here reorders rows
-or depends on partitioning: "first" always means the smallest ``row_seq``.
+or depends on partitioning: "first" always means the smallest ``row_seq``. Lines of
+a file that was sent again share one, its old place, and follow ``line_no``.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ TYPED_COLUMNS = (
 )
 
 # Columns carried through from raw lines to staging and rejects when present.
-CARRIED_COLUMNS = ("loaded_at",)
+CARRIED_COLUMNS = ("loaded_at", "line_no")
 
 
 def parse_fields(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
@@ -88,14 +89,19 @@ def typed_lines(classified: DataFrame) -> DataFrame:
     )
 
 
-def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] = ("row_seq",)) -> DataFrame:
-    """One row per ``key``: the row that sorts first by ``order``.
+def arrival_order(df: DataFrame) -> list[str]:
+    """The columns of ``df`` that tell in which order its rows arrived."""
+    return [c for c in ("row_seq", "line_no") if c in df.columns]
+
+
+def keep_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """One row per ``key``: the row that sorts first by ``order``, by default that of arrival.
 
     ``row_number() == 1`` plans as a window group limit, which keeps one row per
     key inside every map task before the shuffle, so a key repeated millions of
     times costs one row per task in the exchange.
     """
-    w = Window.partitionBy(*key).orderBy(*order)
+    w = Window.partitionBy(*key).orderBy(*(order or arrival_order(df)))
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -105,7 +111,7 @@ def stage(raw: DataFrame, key: Sequence[str] = STAGING_KEY) -> DataFrame:
 
 
 def insert_if_absent(batch: DataFrame, stored: DataFrame, key: Sequence[str] = STAGING_KEY,
-                     order: Sequence[str] = ("row_seq",)) -> DataFrame:
+                     order: Sequence[str] | None = None) -> DataFrame:
     """Rows of ``batch`` to add to ``stored``: one per key not yet stored, the
     first by ``order``. Stored rows are never replaced."""
     fresh = keep_first(batch, key, order)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesmart.functions.calendar import date_key, month_name, weekday_name
+from salesmart.functions.calendar import date_key, month_key, month_name, weekday_name
 from salesmart.functions.labels import segment
 from salesmart.operators.validation import keep_first
 from salesmart.schemas import FACT_KEY, MONEY_SUM
 
+# An arrival number followed by twelve digits for the line of a file sent again.
+ARRIVAL = "decimal(32,0)"
+LINES_PER_PLACE = 10**12
+
 FACT_COLUMNS = ("invoice_no", "customer_id", "stock_code", "date_key", "country", "quantity", "unit_price", "revenue")
 
 
@@ -46,13 +50,17 @@ def _most_frequent_description() -> F.Column:
     return F.min_by("description", rank)
 
 
-def dim_product(staged: DataFrame) -> DataFrame:
-    """Each stock code with its most frequent non-null description (ties to the
-    lowest text); NULL when all of the code's lines lack one."""
-    counts = description_counts(staged)
+def products(counts: DataFrame) -> DataFrame:
+    """Each stock code of :func:`description_counts` with its most frequent non-null
+    description (ties to the lowest text); NULL when all of the code's lines lack one."""
     return counts.groupBy("stock_code").agg(_most_frequent_description().alias("description"))
 
 
+def dim_product(staged: DataFrame) -> DataFrame:
+    """Product dimension, one row per staged stock code."""
+    return products(description_counts(staged))
+
+
 def description_conflicts(staged: DataFrame) -> DataFrame:
     """Stock codes whose lines carry two or more distinct non-null descriptions,
     with the canonical one and the share of described lines that carry it."""
@@ -71,19 +79,38 @@ def description_conflicts(staged: DataFrame) -> DataFrame:
     )
 
 
-def customer_summary(staged: DataFrame) -> DataFrame:
-    """Per customer: country of the last-arrived line, first and last invoice
-    time, distinct orders and summed revenue. Shared by the customer dimension
-    and the RFM mart so staging is aggregated once."""
-    return staged.groupBy("customer_id").agg(
-        F.max_by("country", "row_seq").alias("country"),
+def invoice_parts(staged: DataFrame) -> DataFrame:
+    """Staging summed up per customer, month, invoice and country. All columns are
+    numbers and times, so rows are hashed and combined map-side, never sorted; what
+    marts need of customers and months follows from these few rows."""
+    arrived = F.col("row_seq").cast(ARRIVAL)
+    if "line_no" in staged.columns:
+        arrived = (F.col("row_seq") * F.lit(LINES_PER_PLACE).cast("decimal(13,0)") + F.coalesce("line_no", F.lit(0))).cast(ARRIVAL)
+    return staged.groupBy("customer_id", month_key(F.col("invoice_date")).alias("month_key"), "invoice_no", "country").agg(
         F.min("invoice_date").alias("first_ts"),
         F.max("invoice_date").alias("last_ts"),
+        F.max(arrived).alias("arrived"),
+        F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+
+
+def summarize_customers(parts: DataFrame) -> DataFrame:
+    """Per customer of :func:`invoice_parts`: country of the last-arrived line, first
+    and last invoice time, distinct orders and summed revenue."""
+    return parts.groupBy("customer_id").agg(
+        F.max_by("country", "arrived").alias("country"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
         F.count_distinct("invoice_no").alias("orders"),
         F.sum("revenue").cast(MONEY_SUM).alias("monetary"),
     )
 
 
+def customer_summary(staged: DataFrame) -> DataFrame:
+    """The same from staging rows. Shared by the customer dimension and the RFM mart."""
+    return summarize_customers(invoice_parts(staged))
+
+
 def dim_customer(summary: DataFrame) -> DataFrame:
     """Customer dimension from :func:`customer_summary`."""
     return summary.select(

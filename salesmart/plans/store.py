@@ -5,7 +5,8 @@ format:
 
 * ``raw`` and ``rejected`` are partitioned by ``source_file`` and written with
   dynamic partition overwrite, so replaying a file after a crash replaces its
-  rows instead of duplicating them.
+  rows instead of duplicating them. A partition that loses all its rows keeps
+  one without an arrival number, which readers never see.
 * ``staging`` is append-only (stored rows are never replaced) and partitioned by
   invoice month, so the insert-if-absent anti join reads only the months a
   batch touches (dynamic partition pruning).
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.schemas import INGESTION_LOG_SCHEMA, RAW_SCHEMA, REJECTED_SCHEMA, STAGING_SCHEMA
+from salesmart.schemas import INGESTION_LOG_SCHEMA, MONEY_SUM, RAW_SCHEMA, REJECTED_SCHEMA, STAGING_SCHEMA
 
 RAW = "raw/sales_raw"
 LOG = "meta/ingestion_log"
@@ -39,10 +40,32 @@ DIM_GEOGRAPHY = "dw/dim_geography"
 FACT_SALES = "dw/fact_sales"
 CUSTOMER_RFM = "mart/customer_rfm"
 SALES_MONTHLY = "mart/sales_monthly"
+# What merging new rows needs to know of the rows merged before.
+MARTS_BUILT = "meta/marts_built"
+INVOICE_PARTS = "state/invoice_parts"
+DESCRIPTION_COUNTS = "state/description_counts"
+CUSTOMER_SUMMARY = "state/customer_summary"
 STREAM_REJECTED = "stream/rejected_records"
 
 RAW_STORED = T.StructType([*RAW_SCHEMA.fields, T.StructField("line_no", T.LongType())])
-STAGING_STORED = T.StructType([*STAGING_SCHEMA.fields, T.StructField("invoice_month", T.StringType())])
+LINE_NO = T.StructField("line_no", T.LongType())
+STAGING_STORED = T.StructType([*STAGING_SCHEMA.fields, LINE_NO, T.StructField("invoice_month", T.StringType())])
+REJECTED_STORED = T.StructType([*REJECTED_SCHEMA.fields, LINE_NO])
+INVOICE_PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("customer_id", T.IntegerType()),
+        T.StructField("invoice_no", T.StringType()),
+        T.StructField("country", T.StringType()),
+        T.StructField("first_ts", T.TimestampNTZType()),
+        T.StructField("last_ts", T.TimestampNTZType()),
+        T.StructField("arrived", T.DecimalType(32, 0)),
+        T.StructField("revenue", MONEY_SUM),
+        T.StructField("month_key", T.StringType()),
+    ]
+)
+# One row: how many staged rows the marts hold, and the last arrival number among
+# them. No row while they are being written.
+MARTS_BUILT_SCHEMA = T.StructType([T.StructField("staged_rows", T.LongType()), T.StructField("last_row_seq", T.LongType())])
 # The last arrival number of a file when it was validated; NULL covers all loads.
 STAGED_FILES_SCHEMA = T.StructType(
     [T.StructField("source_file", T.StringType()), T.StructField("last_row_seq", T.LongType())]
@@ -66,7 +89,9 @@ SCHEMAS = {
     STAGED_FILES: STAGED_FILES_SCHEMA,
     LOADED_FILES: LOADED_FILES_SCHEMA,
     STAGING: STAGING_STORED,
-    REJECTED: REJECTED_SCHEMA,
+    REJECTED: REJECTED_STORED,
+    INVOICE_PARTS: INVOICE_PARTS_SCHEMA,
+    MARTS_BUILT: MARTS_BUILT_SCHEMA,
     STREAM_REJECTED: STREAM_REJECTED_STORED,
 }
 PARTITIONS = {
@@ -74,7 +99,10 @@ PARTITIONS = {
     REJECTED: ("source_file",),
     STAGING: ("invoice_month",),
     STREAM_REJECTED: ("batch_id",),
+    INVOICE_PARTS: ("month_key",),
 }
+# Tables whose partitions are replaced, perhaps by nothing.
+REPLACED = {RAW, REJECTED, STAGING}
 
 
 def run_together(*writes) -> None:
@@ -87,18 +115,11 @@ def run_together(*writes) -> None:
             future.result()
 
 
-# Up to this many files are selected by naming their partitions (pruned at
-# planning); more are selected with a semi join.
-FILE_LIST_LIMIT = 10000
-
-
-def rows_of_files(df: DataFrame, files: DataFrame, limit: int = FILE_LIST_LIMIT) -> DataFrame:
-    """Rows of ``df`` whose source_file is in ``files``. A bounded list of
-    names becomes a filter on the partition column, so only those partitions
-    are listed and read; a longer list falls back to a semi join."""
-    names = files.select("source_file").distinct()
-    if names.count() <= limit:
-        return df.where(F.col("source_file").isin([r[0] for r in names.collect()]))
+def rows_of_files(df: DataFrame, files: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose source_file is in ``files``. Spark reads only the
+    partitions of those files if their names fit a broadcast; it looks for such
+    pruning only behind a condition, which every name meets."""
+    names = files.select("source_file").where(F.length("source_file") > 0)
     return df.join(names, "source_file", "left_semi")
 
 
@@ -108,6 +129,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._work: list[str] = []  # work tables that this object has written
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
@@ -127,7 +149,8 @@ class Warehouse:
             return self.spark.read.parquet(self.path(table))
         if not self.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(self.path(table))
+        stored = self.spark.read.schema(schema).parquet(self.path(table))
+        return stored.where(F.col("row_seq").isNotNull()) if table in REPLACED else stored
 
     def _conform(self, df: DataFrame, table: str) -> DataFrame:
         schema = SCHEMAS.get(table)
@@ -159,10 +182,16 @@ class Warehouse:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(table))
 
-    def overwrite_partitions(self, df: DataFrame, table: str) -> None:
-        """Replace exactly the partitions present in ``df`` (dynamic overwrite)."""
+    def overwrite_partitions(self, df: DataFrame, table: str, emptied: DataFrame | None = None) -> None:
+        """Replace exactly the partitions present in ``df`` (dynamic overwrite), and
+        empty those that only ``emptied``, a table of partition columns, names."""
+        rows = self._conform(df, table)
+        if emptied is not None:
+            parts = list(PARTITIONS[table])
+            gone = emptied.select(*parts).distinct().join(rows.select(*parts), parts, "left_anti")
+            rows = rows.unionByName(gone, allowMissingColumns=True)
         (
-            self._clustered(df, table)
+            self._clustered(rows, table)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*PARTITIONS[table])
@@ -171,7 +200,9 @@ class Warehouse:
 
     def replace(self, df: DataFrame, table: str) -> None:
         """Replace the whole table."""
-        self._conform(df, table).write.mode("overwrite").parquet(self.path(table))
+        writer = self._clustered(df, table).write.mode("overwrite").option("partitionOverwriteMode", "static")
+        parts: Sequence[str] = PARTITIONS.get(table, ())
+        (writer.partitionBy(*parts) if parts else writer).parquet(self.path(table))
 
     def materialize(self, df: DataFrame, label: str) -> DataFrame:
         """Write ``df`` to the warehouse's work area and read it back, cutting
@@ -179,5 +210,15 @@ class Warehouse:
         import uuid
 
         path = self.path(f"_work/{label}-{uuid.uuid4().hex[:8]}")
+        self._work.append(path)
         df.write.mode("errorifexists").parquet(path)
         return self.spark.read.parquet(path)
+
+    def drop_work(self) -> None:
+        """Delete the work tables that this object has written. Frames that still
+        read them become unusable."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        while self._work:
+            path = jvm.org.apache.hadoop.fs.Path(self._work.pop())
+            path.getFileSystem(conf).delete(path, True)

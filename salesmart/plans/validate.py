@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import month_key
@@ -36,17 +36,17 @@ PRUNED_KEY = ("invoice_month", *STAGING_KEY)
 
 @dataclass
 class ValidateResult:
-    files: DataFrame  # source_file of every file validated by the run
     classified: DataFrame  # the validated raw lines with reject_reason
+    staged_before: int  # rows in staging when the run began
 
-    def counts(self, wh: Warehouse) -> DataFrame:
-        """Lines valid and rejected (before deduplication) and rows staged."""
-        lines = self.classified.agg(
+    def counts(self, wh: Warehouse) -> Row:
+        """Lines valid and rejected, before deduplication, and rows added to staging."""
+        added = wh.read(STAGING).count() - self.staged_before
+        return self.classified.agg(
             F.count_if(F.col("reject_reason").isNull()).alias("rows_valid"),
             F.count_if(F.col("reject_reason").isNotNull()).alias("rows_rejected"),
-        )
-        staged = wh.read(STAGING).join(self.files, "source_file", "left_semi")
-        return lines.select("*", staged.agg(F.count(F.lit(1))).scalar().alias("rows_staged"))
+            F.lit(added).alias("rows_staged"),
+        ).first()
 
 
 def pending_files(wh: Warehouse, only: Sequence[str] | None = None) -> DataFrame:
@@ -67,9 +67,14 @@ def stage_rows(classified: DataFrame) -> DataFrame:
     return typed.withColumn("invoice_month", month_key(F.col("invoice_date")))
 
 
-def write_rejects(wh: Warehouse, classified: DataFrame) -> None:
-    """Replace the reject rows of the validated files."""
-    wh.overwrite_partitions(rejected_lines(classified), REJECTED)
+def write_rejects(wh: Warehouse, classified: DataFrame, files: DataFrame | None = None) -> None:
+    """Replace the reject rows of the validated files. Of ``files``
+    those that were loaded before lose theirs even if no line is bad any more."""
+    again = None
+    if files is not None:
+        loads = wh.read(LOADED_FILES).groupBy("source_file").agg(F.count(F.lit(1)).alias("loads"))
+        again = loads.where(F.col("loads") > 1).join(files, "source_file", "left_semi")
+    wh.overwrite_partitions(rejected_lines(classified), REJECTED, emptied=again)
 
 
 def stored_keys(wh: Warehouse, classified: DataFrame) -> DataFrame:
@@ -89,8 +94,8 @@ def stored_keys(wh: Warehouse, classified: DataFrame) -> DataFrame:
 
 
 def write_staging(wh: Warehouse, classified: DataFrame) -> None:
-    """Append staging rows for keys not stored yet; stored rows win, and among
-    new lines of one key the first by row_seq."""
+    """Append staging rows for keys not stored yet; stored rows win, and among new
+    lines of one key the first to arrive."""
     fresh = insert_if_absent(stage_rows(classified), stored_keys(wh, classified), PRUNED_KEY)
     wh.append(fresh, STAGING)
 
@@ -110,9 +115,10 @@ def validate_lines(wh: Warehouse, lines: DataFrame, files: DataFrame) -> Validat
     classified = classify(lines)
     # Rejects and staging are keyed independently, so they are written
     # concurrently; the files are marked only after both are stored.
-    run_together(lambda: write_rejects(wh, classified), lambda: write_staging(wh, classified))
+    staged_before = wh.read(STAGING).count() if wh.exists(STAGING) else 0
+    run_together(lambda: write_rejects(wh, classified, files), lambda: write_staging(wh, classified))
     mark_staged(wh, files)
-    return ValidateResult(files, classified)
+    return ValidateResult(classified, staged_before)
 
 
 def validate_pending(wh: Warehouse, only: Sequence[str] | None = None) -> ValidateResult | None:

@@ -417,15 +417,20 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     load = load_new_files(wh, tables.landing_files(spark, data_dir))
     files = run_counts(load)
     validation = validate_pending(wh)
-    if validation is None:
-        zero = F.lit(0).cast("bigint")
-        return files.select("*", zero.alias("rows_valid"), zero.alias("rows_rejected"), zero.alias("rows_staged"))
-    counts = wh.materialize(validation.counts(wh), "counts")
-    return files.select(
-        "*",
-        counts.agg(F.first("rows_valid")).scalar().alias("rows_valid"),
-        counts.agg(F.first("rows_rejected")).scalar().alias("rows_rejected"),
-        counts.agg(F.first("rows_staged")).scalar().alias("rows_staged"),
+    counts = validation.counts(wh) if validation else (0, 0, 0)
+    names = ("rows_valid", "rows_rejected", "rows_staged")
+    return files.select("*", *[F.lit(n).cast("bigint").alias(c) for c, n in zip(names, counts)])
+
+
+def incremental_warehouse_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers after one daily run has merged the landing folder's new sales into a
+    warehouse built from the raw lines."""
+    wh = _seeded(spark, data_dir, "merge")
+    rebuild_star_schema(wh)
+    daily_run(wh, tables.landing_files(spark, data_dir))
+    customers = wh.read(store.DIM_CUSTOMER).drop("total_orders")
+    return customers.join(wh.read(store.CUSTOMER_RFM), "customer_id").select(
+        "customer_id", "country", "first_purchase_date", "last_purchase_date", "customer_segment", "recency_days", "frequency", "monetary"
     )
 
 

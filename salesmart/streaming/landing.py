@@ -41,8 +41,11 @@ def landing_folder_source(spark: SparkSession, folder: str, max_files_per_trigge
 def process_landing_batch(wh: Warehouse, batch: DataFrame) -> None:
     """Load the batch's new files (logged ones are skipped, failing ones are
     logged and contribute nothing) and validate them into staging."""
-    load_new_files(wh, batch)
-    validate_pending(wh)
+    try:
+        load_new_files(wh, batch)
+        validate_pending(wh)
+    finally:
+        wh.drop_work()
 
 
 def start_landing_stream(wh: Warehouse, source: DataFrame, checkpoint: str,

@@ -205,8 +205,8 @@ def test_changed_file_loaded_again_is_validated_again(spark):
     wh.replace(spark.createDataFrame([], store.INGESTION_LOG_SCHEMA), store.LOG)
 
     result = daily_run(wh, files_frame(spark, {"2021-03.csv": changed}))
-    counts = result.validation.counts(wh).first()
-    assert (counts["rows_valid"], counts["rows_rejected"]) == (2, 1)
+    counts = result.validation
+    assert (counts.rows_valid, counts.rows_rejected, counts.rows_staged) == (2, 1, 1)
     assert wh.read(store.STAGING).count() == 2
     assert wh.read(store.REJECTED).count() == 1
     assert daily_run(wh, files_frame(spark, {"2021-03.csv": changed})).validation is None
