@@ -15,6 +15,10 @@ PLAIN_DECIMAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\s*\z"
 ISO_DATE_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}(:[0-9]{2})?)?\z"
 
 
+# A month-first invoice time: MM/DD/YYYY HH:MM.
+US_DATE_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}) ([0-9]{2}:[0-9]{2})\z"
+
+
 def lenient_decimal(cell: Column) -> Column:
     """Parse a plain decimal rounded half-up to six places; NULL if it does not
     parse or needs more than twelve integer digits."""
@@ -27,6 +31,11 @@ def lenient_timestamp(cell: Column) -> Column:
     return F.when(cell.rlike(ISO_DATE_TIME), cell.try_cast("timestamp_ntz"))
 
 
+def us_or_iso_timestamp(cell: Column) -> Column:
+    """Also parse 'MM/DD/YYYY HH:MM', as some tills write it, if it is a real time."""
+    return F.coalesce(lenient_timestamp(cell), lenient_timestamp(F.regexp_replace(cell, US_DATE_TIME, "$3-$1-$2 $4")))
+
+
 def truncate_to_int(number: Column) -> Column:
     """Truncate a parsed decimal toward zero; NULL outside the int range."""
     return number.try_cast("int")

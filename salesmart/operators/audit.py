@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.schemas import MONEY_SUM
+
 # Key and required columns of every warehouse table.
 TABLE_CONSTRAINTS = {
     "staging": (
@@ -64,3 +66,13 @@ def foreign_key_audit(fact: DataFrame, customers: DataFrame, products: DataFrame
         orphans("country", "country", geography),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def table_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``table_name``, ``rows`` and ``revenue`` of each table: the sum of its revenue
+    or monetary column, 0 if empty and NULL if it has neither."""
+    totals = []
+    for name, df in tables.items():
+        amount = next((F.coalesce(F.sum(c), F.lit(0)) for c in ("revenue", "monetary") if c in df.columns), F.lit(None))
+        totals.append(df.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), amount.cast(MONEY_SUM).alias("revenue")))
+    return reduce(DataFrame.unionByName, totals)

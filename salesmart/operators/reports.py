@@ -144,3 +144,15 @@ def weekday_revenue(fact: DataFrame, dates: DataFrame) -> DataFrame:
         F.count_distinct("invoice_no").alias("orders"),
         F.count_distinct("date_key").alias("days"),
     )
+
+
+def monthly_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Revenue and orders per month in two states of the monthly mart, 0 where a
+    month is absent."""
+    sides = [df.select("month_key", F.col("revenue").alias(f"revenue_{name}"), F.col("order_count").alias(f"orders_{name}")) for df, name in ((before, "before"), (after, "after"))]
+    both = sides[0].join(sides[1], "month_key", "full").na.fill(0)
+    revenue = [F.coalesce(f"revenue_{name}", F.lit(0)).cast("decimal(24,2)") for name in ("before", "after")]
+    return both.select(
+        "month_key", revenue[0].alias("revenue_before"), revenue[1].alias("revenue_after"),
+        (revenue[1] - revenue[0]).cast("decimal(24,2)").alias("revenue_change"), "orders_before", "orders_after",
+    )

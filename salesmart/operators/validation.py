@@ -8,9 +8,9 @@ a file that was sent again share one, its old place, and follow ``line_no``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.cleaning import NULL_TOKENS, normalize_nulls
@@ -18,6 +18,8 @@ from salesmart.functions.parsing import lenient_decimal, lenient_timestamp, line
 from salesmart.functions.rules import REJECT_RULES, first_failing_rule
 from salesmart.schemas import PRICE, SALES_COLUMNS, STAGING_KEY
 
+TimeParser = Callable[[Column], Column]
+
 # Columns of a typed (valid) line, in table order.
 TYPED_COLUMNS = (
     "invoice_no",
@@ -37,7 +39,7 @@ TYPED_COLUMNS = (
 CARRIED_COLUMNS = ("loaded_at", "line_no")
 
 
-def parse_fields(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+def parse_fields(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS, time: TimeParser = lenient_timestamp) -> DataFrame:
     """Null-normalise the sales cells and add the parsed values
     ``quantity_num``, ``unit_price_num``, ``customer_num`` (decimal(18,6)) and
     ``invoice_ts`` (timestamp_ntz). Unparseable text gives NULL."""
@@ -47,14 +49,16 @@ def parse_fields(raw: DataFrame, tokens: Iterable[str] = NULL_TOKENS) -> DataFra
             "quantity_num": lenient_decimal(F.col("quantity")),
             "unit_price_num": lenient_decimal(F.col("unit_price")),
             "customer_num": lenient_decimal(F.col("customer_id")),
-            "invoice_ts": lenient_timestamp(F.col("invoice_date")),
+            "invoice_ts": time(F.col("invoice_date")),
         }
     )
 
 
-def classify(raw: DataFrame, rules: Sequence = REJECT_RULES, tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
-    """Parsed lines plus ``reject_reason``: the first rule failed, or NULL."""
-    return parse_fields(raw, tokens).withColumn("reject_reason", first_failing_rule(rules))
+def classify(raw: DataFrame, rules: Sequence = REJECT_RULES, tokens: Iterable[str] = NULL_TOKENS,
+             time: TimeParser = lenient_timestamp) -> DataFrame:
+    """Parsed lines plus ``reject_reason``: the first rule failed, or NULL. ``time``
+    parses invoice times, for shops that write them in another way."""
+    return parse_fields(raw, tokens, time).withColumn("reject_reason", first_failing_rule(rules))
 
 
 def _carried(df: DataFrame) -> list[str]:

@@ -20,11 +20,13 @@ from salesmart.plans.catchup import catch_up
 from salesmart.plans.daily import bootstrap, daily_run
 from salesmart.plans.export import export_monthly, month_counts, read_export
 from salesmart.plans.extract import extracted_lines, load_new_files, run_counts
+from salesmart.plans.replay import replay_quarantine
+from salesmart.plans.restate import restate_files
 from salesmart.plans.transform import rebuild_star_schema
 from salesmart.plans.validate import validate_lines, validate_pending
 from salesmart.session import scratch_path
 from salesmart.sources import landing
-from salesmart.operators import analytics, approx, audit, marts, reports, warehouse
+from salesmart.operators import analytics, approx, audit, baskets, cancellations, drift, marts, reports, warehouse
 from salesmart.operators.validation import TYPED_COLUMNS, classify, keep_first, parse_fields, rejected_lines, typed_lines
 from salesmart.schemas import SALES_COLUMNS, STAGING_KEY
 from salesmart.sources import tables
@@ -499,3 +501,41 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     from salesmart.operators import churn
 
     return churn.churn_propensity(_staged(spark, data_dir))
+
+
+def customer_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far customers' recency, frequency and monetary value have moved in the
+    last 90 days of sales."""
+    path = scratch_path(spark, "drift-sales")
+    _staged(spark, data_dir).select("customer_id", "invoice_no", "invoice_date", "revenue").write.parquet(path)
+    return drift.customer_drift(spark.read.parquet(path), days=90)
+
+
+# Products, cancellations and corrections -------------------------------------------
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products bought together in at least 1% of all invoices."""
+    return baskets.basket_rules(_staged(spark, data_dir))
+
+
+def match_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cancelled line with the purchase it reverses."""
+    return cancellations.match_cancellations(_classified(spark, data_dir), _staged(spark, data_dir))
+
+
+def restate_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue and orders before and after files that were sent again replace
+    their earlier lines."""
+    wh = _seeded(spark, data_dir, "restate")
+    before = marts.sales_monthly(wh.read(store.STAGING))
+    before = wh.materialize(before, "before")
+    changed = restate_files(wh, tables.landing_files(spark, data_dir))
+    return reports.monthly_changes(before, wh.read(store.SALES_MONTHLY) if changed else before)
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected lines that pass once month-first invoice times are accepted."""
+    wh = _seeded(spark, data_dir, "replay")
+    columns = ("row_seq", "source_file", "invoice_no", "stock_code", "invoice_date", "revenue", "staged")
+    return replay_quarantine(wh).select(*columns)
