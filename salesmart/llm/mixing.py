@@ -127,6 +127,9 @@ def mixed_documents(docs: DataFrame, weights: Sequence[float] = WEIGHTS, max_rep
     whole = F.when(F.col("_size") == 0, F.array(F.lit(0).cast("long"))).otherwise(
         F.concat(F.array_repeat(F.lit(0).cast("long"), F.expr("int(_taken div greatest(_size, 1))")), F.filter(F.array(F.col("_taken") % F.greatest("_size", F.lit(1))), lambda x: x > 0))
     )
-    takes = docs.join(plan, docs["doc_id"].eqNullSafe(F.col("_id"))).withColumn("_cut", F.explode(whole))
-    first_words = F.expr(f"regexp_extract(text, concat('^(?:{SPACE}*+{WORD}+){{', _cut, '}}+'), 0)".replace("\\", "\\\\"))
-    return takes.withColumn("text", F.when(F.col("_cut") > 0, first_words).otherwise(F.col("text"))).select(*docs.columns)
+    # As one struct, columns of any name stay apart from those of the plan.
+    rows = docs.select(F.struct("*").alias("_row")).join(plan, F.col("_row.doc_id").eqNullSafe(F.col("_id")))
+    takes = rows.select("_row", F.explode(whole).alias("_cut"))
+    first_words = F.expr(f"regexp_extract(_row.text, concat('^(?:{SPACE}*+{WORD}+){{', _cut, '}}+'), 0)".replace("\\", "\\\\"))
+    text = F.when(F.col("_cut") > 0, first_words).otherwise(F.col("_row.text"))
+    return takes.select(F.col("_row").withField("text", text).alias("_row")).select("_row.*")

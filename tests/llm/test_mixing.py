@@ -80,3 +80,9 @@ def test_odd_tables(spark):
     assert [tuple(r)[:5] for r in mixing.mix_plan(table(spark, [None, ""], [None, "a"])).orderBy("doc_id").collect()] == [(0, 0, 0, 0.0, 0), (1, 0, 0, 0.0, 0)]
     twice = mixing.mix_plan(table(spark, ["a b", "a b", "", ""], ids=[1, 1, 2, 2])).collect()
     assert sorted((r["doc_id"], r["taken"]) for r in twice) == [(1, 2), (1, 2), (2, 0), (2, 0)]
+
+
+def test_clashing_names(spark):
+    docs = table(spark, ["a b c"] * 4, ["a", "a", "b", "b"]).selectExpr("*", "7 AS _id", "'x' AS _cut", "1 AS _row")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns and mixed.count() > 0
