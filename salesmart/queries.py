@@ -393,14 +393,14 @@ def harmonize_landing_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines loaded by one load of the landing folder into the raw table."""
     wh = _warehouse(spark, "extract")
-    bootstrap(wh, raw=tables.landed_lines(spark, data_dir), log=tables.ingestion_log(spark, data_dir))
+    bootstrap(wh, log=tables.ingestion_log(spark, data_dir))
     return extracted_lines(load_new_files(wh, tables.landing_files(spark, data_dir)))
 
 
 def ingestion_audit_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit log after one load of the landing folder."""
     wh = _warehouse(spark, "audit-log")
-    bootstrap(wh, raw=tables.landed_lines(spark, data_dir), log=tables.ingestion_log(spark, data_dir))
+    bootstrap(wh, log=tables.ingestion_log(spark, data_dir))
     load_new_files(wh, tables.landing_files(spark, data_dir))
     return wh.read(store.LOG).select("source_file", "status", "row_count", "error_message", "extraction_date")
 

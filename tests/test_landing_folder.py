@@ -1,5 +1,6 @@
 """Reading a real landing folder, in batch and as a stream."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -8,6 +9,7 @@ from pyspark.errors import AnalysisException
 
 from salesmart.plans import store
 from salesmart.plans.daily import daily_run
+from salesmart.plans.extract import load_new_files
 from salesmart.schemas import SALES_COLUMNS
 from salesmart.sources import landing
 from salesmart.streaming import landing as landing_stream
@@ -75,3 +77,23 @@ def test_names_with_special_characters(spark, tmp_path):
 
 def test_bare_carriage_return_stays_in_its_cell():
     assert landing._tokenise('a,b\r\none\rtwo,"x\ry"\n') == [["a", "b"], ["one\rtwo", "x\ry"]]
+
+
+def test_empty_and_hidden_files_are_loaded_too(spark, tmp_path):
+    # Invented shop files.
+    bodies = {".a b.csv": FILES["2021-01_shop1.csv"], "_b+%20é.csv": HEADER + "\n", "_c=d.csv": HEADER + "\n", "none.csv": "", "lines.csv": "\n\r\n", ".none.csv": ""}
+    for name, body in bodies.items():
+        (tmp_path / name).write_text(body, encoding="utf-8", newline="")
+    files = landing.read_landing_folder(spark, str(tmp_path))
+    assert {r.source_file: r.body for r in files.collect()} == bodies
+    times = {r.source_file: r.modified_at.replace(microsecond=0) for r in files.collect()}
+    assert times == {n: dt.datetime.fromtimestamp(int((tmp_path / n).stat().st_mtime), dt.timezone.utc).replace(tzinfo=None) for n in bodies}
+    wh = store.Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    for _ in range(2):
+        load_new_files(wh, files)
+        log = sorted((r.source_file, r.status, r.row_count) for r in wh.read(store.LOG).collect())
+        assert log == [
+            (".a b.csv", "success", 2), (".none.csv", "failed", 0), ("_b+%20é.csv", "success", 0),
+            ("_c=d.csv", "success", 0), ("lines.csv", "failed", 0), ("none.csv", "failed", 0),
+        ]
+        assert wh.read(store.RAW).count() == 2
