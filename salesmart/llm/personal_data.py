@@ -48,6 +48,8 @@ CUES = {
     "phone": r"(?i)phone|tel|call|mobile|fax|cell",
 }
 CUE_CHARS = 30
+#: Spans of a text are gathered in blocks of this many.
+BLOCK = 256
 OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 YES, NO, SILENT = 1, 0, 2
 
@@ -72,28 +74,57 @@ def meets_rule(kind: str, found: Column) -> Column:
     return F.length(digits).between(9, 15) if kind == "phone" else F.lit(True)
 
 
+def in_blocks(items: Column) -> Column:
+    """An array as an array of arrays, each short enough to be copied often."""
+    starts = F.sequence(F.lit(0), F.greatest(F.size(items) - 1, F.lit(0)), F.lit(BLOCK))
+    return F.transform(starts, lambda i: F.slice(items, i + 1, BLOCK))
+
+
 def spans(text: Column, pattern: str) -> Column:
-    """Matches as ``array<struct<start, end, found>>``, in code points. What lies
-    between matches gives their places."""
+    """Matches as ``array<struct<start, end, found, before>>``, places in code points
+    and ``before`` the characters up to the match. What lies between matches gives
+    their places, so that none is looked up from the beginning of the text."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.when(F.size(found) > 0, F.split(text, pattern, -1)).otherwise(F.array(F.lit("")))
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda b, m: F.struct(b.alias("gap"), m.alias("found")))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,found:string>>").alias("out"))
+    kind = "struct<start:int,end:int,found:string,before:string>"
+    state = lambda at, tail, out: F.struct(at.alias("at"), tail.alias("tail"), out.alias("out"))
 
     def add(acc: Column, x: Column) -> Column:
         begin = acc["at"] + F.length(x["gap"])
         end = begin + F.length(x["found"])
-        span = F.struct(begin.alias("start"), end.alias("end"), x["found"].alias("found"))
-        return F.struct(end.alias("at"), F.array_append(acc["out"], span).alias("out"))
+        before = F.right(F.concat(acc["tail"], x["gap"]), F.lit(CUE_CHARS))
+        span = F.struct(begin.alias("start"), end.alias("end"), x["found"].alias("found"), before.alias("before"))
+        return state(end, F.right(F.concat(before, x["found"]), F.lit(CUE_CHARS)), F.array_append(acc["out"], span))
+
+    def add_block(acc: Column, block: Column) -> Column:
+        # An appended array is copied whole, so spans gather by block first.
+        done = F.aggregate(block, state(acc["at"], acc["tail"], F.array().cast(f"array<{kind}>")), add)
+        return F.transform(F.array(done), lambda d: state(d["at"], d["tail"], F.array_append(acc["out"], d["out"])))[0]
+
+    start = state(F.lit(0), F.lit(""), F.array().cast(f"array<array<{kind}>>"))
+    # Arrays of one bind what a lambda uses many times, so that it is worked out once.
+    blocks = F.transform(F.array(pairs), in_blocks)[0]
+    return F.flatten(F.aggregate(blocks, start, add_block)["out"])
+
+
+def apart_from(candidates: Column, others: Column) -> Column:
+    """The spans of ``candidates`` that overlap none of ``others``. Blocks of others
+    that end before a span or begin after it are passed over whole."""
+    def reach(block: Column) -> Column:
+        low, high = F.array_min(F.transform(block, lambda b: b["start"])), F.array_max(F.transform(block, lambda b: b["end"]))
+        return F.struct(low.alias("start"), high.alias("end"), block.alias("spans"))
 
-    return F.aggregate(pairs, start, add)["out"]
+    meet = lambda a, b: (a["start"] < b["end"]) & (b["start"] < a["end"])
+    taken = lambda blocks, s: F.exists(blocks, lambda b: F.coalesce(meet(b, s), F.lit(False)) & F.exists(b["spans"], lambda o: meet(o, s)))
+    bound = F.array(F.transform(in_blocks(others), reach))
+    return F.transform(bound, lambda blocks: F.filter(candidates, lambda s: ~taken(blocks, s)))[0]
 
 
 def _judged(text: Column, kind: str, pattern: str, loose: bool) -> Column:
     """Spans with the labelers' votes and the classifier's features."""
     def judge(s: Column) -> Column:
-        found = s["found"]
-        before = F.substring(text, F.greatest(s["start"] - CUE_CHARS, F.lit(0)) + 1, F.least(s["start"], F.lit(CUE_CHARS)))
+        found, before = s["found"], s["before"]
         rule = F.lit(SILENT) if loose else F.when(meets_rule(kind, found), YES).otherwise(NO)
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"), s["start"].alias("start"), s["end"].alias("end"), rule.alias("rule"),
@@ -170,8 +201,7 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     base = F.filter("all", lambda s: s["rule"] == YES)
     code = lambda s: s["kind"] * 1000 + s["gazetteer"] * 100 + s["context"] * 10 + s["size"]
     codes = [k * 1000 + g * 100 + c * 10 + n for k, g, c, n in accepted] or [-1]
-    free = lambda s: ~F.exists(F.col("base"), lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    added = F.filter("all", lambda s: (s["rule"] == SILENT) & code(s).isin(codes) & free(s))
+    added = apart_from(F.filter("all", lambda s: (s["rule"] == SILENT) & code(s).isin(codes)), F.col("base"))
     name = lambda s: F.concat_ws(":", F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), s["start"], s["end"])
     listed = lambda spans: F.array_join(F.transform(F.array_sort(spans), name), ",")
     of_kind = lambda i: F.filter("base", lambda s: s["kind"] == i)

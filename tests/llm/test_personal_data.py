@@ -4,6 +4,8 @@ import hashlib
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from salesmart.llm import personal_data as pd_
 from tests.llm.docs import table
 
@@ -57,3 +59,14 @@ def test_unusual_spellings_are_learned_from_context(spark):
 
 def test_empty_table(spark):
     assert pd_.find_personal_data(table(spark, [])).count() == 0
+
+
+def test_spans_apart_from_others_equal_brute_force(spark):
+    rng = random.Random(9)
+    span = lambda: (lambda at: (at, at + rng.randint(1, 12)))(rng.randrange(40000))
+    rows = [([span() for _ in range(m)], [span() for _ in range(n)]) for m, n in ((700, 900), (5, 0), (0, 5), (300, 256), (1, 257))]
+    kind = "array<struct<start:int,end:int>>"
+    got = spark.createDataFrame(rows, f"a {kind}, b {kind}").select("a", "b", pd_.apart_from(F.col("a"), F.col("b")).alias("free")).collect()
+    assert len(got) == len(rows)
+    for r in got:
+        assert r.free == [s for s in r.a if not any(o.start < s.end and s.start < o.end for o in r.b)]
