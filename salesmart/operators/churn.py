@@ -9,6 +9,8 @@ features as of the latest invoice.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.calendar import elapsed_days
+from salesmart.session import scratch_path
 
 HORIZON_DAYS = 90
 FEATURES = ("recency_days", "frequency", "log_monetary", "tenure_days", "lines_per_order", "log_avg_order")
@@ -48,10 +51,10 @@ def customer_features(staged: DataFrame, as_of: Column) -> DataFrame:
     )
 
 
-def training_set(staged: DataFrame, horizon_days: int = HORIZON_DAYS) -> DataFrame:
-    """Features at the cutoff with ``churned`` = 1.0 when the customer has no
-    staging row after it."""
-    latest = staged.agg(F.max("invoice_date")).scalar()
+def training_set(staged: DataFrame, horizon_days: int = HORIZON_DAYS, latest: Column | None = None) -> DataFrame:
+    """Features ``horizon_days`` before ``latest``, the latest invoice time unless given,
+    with ``churned`` = 1.0 when the customer has no staging row after that."""
+    latest = staged.agg(F.max("invoice_date")).scalar() if latest is None else latest
     cutoff = latest - F.make_dt_interval(F.lit(horizon_days))
     features = customer_features(staged, cutoff)
     returned = staged.where(F.col("invoice_date") > cutoff).select("customer_id").distinct()
@@ -100,3 +103,59 @@ def churn_propensity(staged: DataFrame, horizon_days: int = HORIZON_DAYS) -> Dat
         p.alias("churn_probability"),
         F.when(p >= HIGH_RISK, "high").when(p >= MEDIUM_RISK, "medium").otherwise("low").alias("churn_risk"),
     )
+
+
+def churn_labels(staged: DataFrame, cutoff: Column, until: Column) -> DataFrame:
+    """Whether each customer who had bought by ``cutoff`` bought nothing after it, up to
+    ``until``."""
+    at = F.col("invoice_date")
+    customers = staged.groupBy("customer_id").agg(F.min(at).alias("first"), F.bool_or((at > cutoff) & (at <= until)).alias("back"))
+    return customers.where(F.col("first") <= cutoff).select("customer_id", (~F.col("back")).alias("churned"))
+
+
+def recent_churn(staged: DataFrame, days: int = HORIZON_DAYS) -> DataFrame:
+    """The labels of the last ``days`` days of sales."""
+    latest = staged.agg(F.max("invoice_date")).scalar()
+    return churn_labels(staged, latest - F.make_dt_interval(F.lit(days)), latest)
+
+
+def area_under_curve(scored: DataFrame) -> float | None:
+    """The chance that a churned customer has a higher ``churn_score`` than another,
+    ties counting half; null unless there are customers of both kinds."""
+    rows = scored.select(F.col("churned").cast("double").alias("label"), "churn_score")
+    if rows.where(F.col("churn_score").isNotNull()).select("label").distinct().count() < 2:
+        return None
+    return BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="churn_score", numBins=0).evaluate(rows)
+
+
+def churn_backtest(sales: DataFrame, auc_path: str, cutoffs: int = 4, days: int = HORIZON_DAYS) -> DataFrame:
+    """Scores of all customers known at each of ``cutoffs`` past moments, ``days`` apart,
+    beside who then bought nothing for ``days`` days.
+
+    Each moment has a model of its own, trained on the sales up to it; without sales
+    over ``days`` days older there is none, and scores are null. A table at
+    ``auc_path`` gets the area under the curve of every moment. ``sales`` are stored
+    staging rows, read several times."""
+    spark, step = sales.sparkSession, dt.timedelta(days=days)
+    earliest, latest = sales.agg(F.min("invoice_date"), F.max("invoice_date")).first()
+    parts, areas = [], []
+    for k in range(1, cutoffs + 1) if latest else ():
+        moment = latest - k * step
+        cutoff = F.lit(str(moment)).cast("timestamp_ntz")
+        labels = churn_labels(sales, cutoff, F.lit(str(moment + step)).cast("timestamp_ntz"))
+        if earliest < moment - step:
+            known = sales.where(F.col("invoice_date") <= cutoff)
+            model = fit_churn_model(training_set(known, days, cutoff))
+            chance = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+            scores = model.transform(customer_features(known, cutoff)).select("customer_id", chance.alias("churn_score"))
+            scored = labels.join(scores, "customer_id")
+        else:
+            scored = labels.withColumn("churn_score", F.lit(None).cast("double"))
+        path = scratch_path(spark, "churn-scores")
+        scored.select(cutoff.alias("cutoff"), "customer_id", "churned", "churn_score").write.parquet(path)
+        parts.append(path)
+        areas.append((moment, area_under_curve(spark.read.parquet(path))))
+    spark.createDataFrame(areas, "cutoff timestamp_ntz, auc double").write.parquet(auc_path)
+    if not parts:
+        return spark.createDataFrame([], "cutoff timestamp_ntz, customer_id int, churned boolean, churn_score double")
+    return spark.read.parquet(*parts)

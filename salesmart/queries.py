@@ -26,7 +26,7 @@ from salesmart.plans.transform import rebuild_star_schema
 from salesmart.plans.validate import validate_lines, validate_pending
 from salesmart.session import scratch_path
 from salesmart.sources import landing
-from salesmart.operators import analytics, approx, audit, baskets, cancellations, drift, marts, reports, warehouse
+from salesmart.operators import analytics, approx, audit, baskets, cancellations, drift, forecast, history, marts, reports, warehouse
 from salesmart.operators.validation import TYPED_COLUMNS, classify, keep_first, parse_fields, rejected_lines, typed_lines
 from salesmart.schemas import SALES_COLUMNS, STAGING_KEY
 from salesmart.sources import tables
@@ -503,6 +503,32 @@ def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     return churn.churn_propensity(_staged(spark, data_dir))
 
 
+def customer_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which earlier customers bought nothing in the last 90 days of sales."""
+    from salesmart.operators import churn
+
+    return churn.recent_churn(_staged(spark, data_dir).select("customer_id", "invoice_date"))
+
+
+def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The churn model's scores at four past moments and who then stopped buying."""
+    from salesmart.operators import churn
+
+    path = scratch_path(spark, "backtest")
+    _staged(spark, data_dir).select("customer_id", "invoice_no", "invoice_date", "revenue").write.parquet(f"{path}/sales")
+    return churn.churn_backtest(spark.read.parquet(f"{path}/sales"), f"{path}/auc")
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's expected units of every product."""
+    return forecast.demand_forecast(_staged(spark, data_dir))
+
+
+def dim_customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's country and segment at any time."""
+    return history.customer_history(_staged(spark, data_dir))
+
+
 def customer_drift_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far customers' recency, frequency and monetary value have moved in the
     last 90 days of sales."""
