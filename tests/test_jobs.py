@@ -127,6 +127,19 @@ def test_catch_up_equals_one_batch(spark, small):
     assert normalized(got.collect()) == normalized(expected.collect())
 
 
+def test_catch_up_lists_its_files_once(spark, monkeypatch):
+    rows = [(i, f"f{i}.csv", str(i), "A", "MUG", "1", "2021-01-04 09:00:00", "1", "1.0", "UK") for i in range(1, 5)]
+    wh = new_warehouse(spark)
+    bootstrap(wh, raw=raw_frame(spark, rows))
+    read, seen = wh.read, []
+    monkeypatch.setattr(wh, "read", lambda table: seen.append(table) or read(table))
+    assert catch_up(wh, max_runs=1) == 1
+    assert catch_up(wh) == 3
+    assert seen.count(store.LOADED_FILES) == seen.count(store.RAW) == 2
+    assert catch_up(wh) == 0
+    assert read(store.STAGING).count() == 4 and read(store.STAGED_FILES).count() == 4
+
+
 def test_export_round_trip(spark, small):
     # Invented lines with quotes, commas, blanks and line breaks; made up for the test.
     tricky = raw_frame(spark, [
