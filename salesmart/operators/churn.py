@@ -29,14 +29,21 @@ HIGH_RISK = 0.7
 MEDIUM_RISK = 0.4
 
 
+def purchases(staged: DataFrame) -> DataFrame:
+    """Staging rows summed per customer, invoice and time, with their number as
+    ``lines``. The functions below give the same results for these far fewer rows."""
+    return staged.groupBy("customer_id", "invoice_no", "invoice_date").agg(F.count(F.lit(1)).alias("lines"), F.sum("revenue").alias("revenue"))
+
+
 def customer_features(staged: DataFrame, as_of: Column) -> DataFrame:
     """Per-customer features from the staging rows at or before ``as_of``."""
     history = staged.where(F.col("invoice_date") <= as_of)
+    lines = F.sum("lines") if "lines" in staged.columns else F.count(F.lit(1))
     per_customer = history.groupBy("customer_id").agg(
         F.min("invoice_date").alias("first_ts"),
         F.max("invoice_date").alias("last_ts"),
         F.count_distinct("invoice_no").alias("frequency"),
-        F.count(F.lit(1)).alias("lines"),
+        lines.alias("lines"),
         F.sum("revenue").cast("double").alias("monetary"),
     )
     return per_customer.select(
@@ -74,8 +81,11 @@ def _pipeline() -> Pipeline:
 
 
 def fit_churn_model(train: DataFrame) -> PipelineModel:
-    """Fit the scaler and logistic regression on labelled customers."""
-    return _pipeline().fit(train)
+    """Fit the scaler and logistic regression on labelled customers. Both read them,
+    so they are written once."""
+    path = scratch_path(train.sparkSession, "churn-training")
+    train.write.parquet(path)
+    return _pipeline().fit(train.sparkSession.read.schema(train.schema).parquet(path))
 
 
 def holdout_auc(staged: DataFrame, horizon_days: int = HORIZON_DAYS, test_share: float = 0.25) -> float:
@@ -135,7 +145,7 @@ def churn_backtest(sales: DataFrame, auc_path: str, cutoffs: int = 4, days: int
     Each moment has a model of its own, trained on the sales up to it; without sales
     over ``days`` days older there is none, and scores are null. A table at
     ``auc_path`` gets the area under the curve of every moment. ``sales`` are stored
-    staging rows, read several times."""
+    staging rows or :func:`purchases`, read several times."""
     spark, step = sales.sparkSession, dt.timedelta(days=days)
     earliest, latest = sales.agg(F.min("invoice_date"), F.max("invoice_date")).first()
     parts, areas = [], []

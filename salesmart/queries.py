@@ -496,11 +496,21 @@ def monthly_landing_export(spark: SparkSession, data_dir: str) -> DataFrame:
 # Models -----------------------------------------------------------------------
 
 
+def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's purchases, written once below the shared scratch root: the
+    models read them many times."""
+    from salesmart.operators import churn
+
+    path = scratch_path(spark, "purchases")
+    churn.purchases(_staged(spark, data_dir)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def churn_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's chance of not buying again."""
     from salesmart.operators import churn
 
-    return churn.churn_propensity(_staged(spark, data_dir))
+    return churn.churn_propensity(_purchases(spark, data_dir))
 
 
 def customer_churn_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,9 +524,7 @@ def churn_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The churn model's scores at four past moments and who then stopped buying."""
     from salesmart.operators import churn
 
-    path = scratch_path(spark, "backtest")
-    _staged(spark, data_dir).select("customer_id", "invoice_no", "invoice_date", "revenue").write.parquet(f"{path}/sales")
-    return churn.churn_backtest(spark.read.parquet(f"{path}/sales"), f"{path}/auc")
+    return churn.churn_backtest(_purchases(spark, data_dir), scratch_path(spark, "backtest-auc"))
 
 
 def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
