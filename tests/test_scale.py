@@ -19,3 +19,16 @@ def files_below(wh, table):
 def test_cells_are_parsed_once(spark):
     plan = typed_lines(classify(raw_frame(spark, EDGE_ROWS)))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("RLIKE") == 4
+
+
+def test_a_landing_file_is_not_held_as_records():
+    # An invented file; made up for the test.
+    body = ",".join(SALES_COLUMNS) + "\n" + "1,A,MUG,2,2021-01-04 09:00:00,2.50,1.0,UK\n" * 20000
+    tracemalloc.start()
+    try:
+        rows = sum(1 for _ in landing._file_rows("a.csv", body, SALES_COLUMNS, {}, True))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 20001
+    assert peak < 12 * len(body)
