@@ -21,6 +21,14 @@ def test_cells_are_parsed_once(spark):
     assert plan.count("RLIKE") == 4
 
 
+def test_staged_rows_are_added_where_they_are(spark):
+    wh = new_warehouse(spark)
+    rows = spark.range(0, 300, 1, 3).select(F.col("id").alias("row_seq"), F.lit("2021-01").alias("invoice_month"))
+    wh.append(rows, store.STAGING)
+    assert files_below(wh, store.STAGING) == 3
+    assert wh.read(store.STAGING).count() == 300
+
+
 def test_a_landing_file_is_not_held_as_records():
     # An invented file; made up for the test.
     body = ",".join(SALES_COLUMNS) + "\n" + "1,A,MUG,2,2021-01-04 09:00:00,2.50,1.0,UK\n" * 20000
