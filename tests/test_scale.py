@@ -21,6 +21,21 @@ def test_cells_are_parsed_once(spark):
     assert plan.count("RLIKE") == 4
 
 
+def test_rows_of_replaced_partitions_are_computed_once(spark):
+    wh, seen = new_warehouse(spark), spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        seen.add(1)
+        return row
+
+    raw = raw_frame(spark, EDGE_ROWS)
+    rows = spark.createDataFrame(raw.rdd.map(counted), RAW_SCHEMA)
+    names = spark.createDataFrame([("2010-02.csv",), ("2010-03.csv",)], "source_file string")
+    wh.overwrite_partitions(rows, store.RAW, emptied=names)
+    assert seen.value == len(EDGE_ROWS)
+    assert sorted(r.row_seq for r in wh.read(store.RAW).collect()) == [r[0] for r in EDGE_ROWS]
+
+
 def test_staged_rows_are_added_where_they_are(spark):
     wh = new_warehouse(spark)
     rows = spark.range(0, 300, 1, 3).select(F.col("id").alias("row_seq"), F.lit("2021-01").alias("invoice_month"))
