@@ -44,6 +44,18 @@ def test_staged_rows_are_added_where_they_are(spark):
     assert wh.read(store.STAGING).count() == 300
 
 
+def test_raw_rows_are_shuffled_only_if_scattered(spark):
+    lines = spark.range(0, 400, 1, 4)
+    together = lines.select(F.col("id").alias("row_seq"), F.floor(F.col("id") / 50).cast("string").alias("source_file"))
+    apart = lines.select(F.col("id").alias("row_seq"), (F.col("id") % 8).cast("string").alias("source_file"))
+    assert not store.scattered(together, ["source_file"]) and store.scattered(apart, ["source_file"])
+    for rows in (together, apart):
+        wh = new_warehouse(spark)
+        wh.copy_partitions(rows, store.RAW)
+        assert files_below(wh, store.RAW) == 8
+        assert wh.read(store.RAW).count() == 400
+
+
 def test_a_landing_file_is_not_held_as_records():
     # An invented file; made up for the test.
     body = ",".join(SALES_COLUMNS) + "\n" + "1,A,MUG,2,2021-01-04 09:00:00,2.50,1.0,UK\n" * 20000
